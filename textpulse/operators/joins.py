@@ -1,0 +1,21 @@
+"""Lookup joins against small tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table (in rows) that is shipped to every executor.  The
+# lexicons this library ships with hold a few thousand rows; anything larger
+# falls back to a shuffled join that Spark sizes by itself.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Return ``small`` marked for broadcast when it has at most ``limit`` rows.
+
+    The row count is one cheap job over the lookup table; a table above the
+    bound is returned unmarked so the planner picks a shuffle join instead.
+    """
+    rows = small.limit(limit + 1).count()
+    return F.broadcast(small) if rows <= limit else small
