@@ -67,12 +67,14 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
-def parse_posts(messages: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
+def parse_posts(messages: DataFrame, extra: Mapping[str, Column] | None = None,
+                dedupe: bool = True) -> DataFrame:
     """Valid posts, one row per distinct message_id: message_id, publish_ts, text, lang.
 
     ``extra`` maps output names to expressions over the ``payload`` VARIANT
     column (see :mod:`textpulse.functions.payload`); they are evaluated
-    before de-duplication so only their values cross the shuffle.
+    before de-duplication so only their values cross the shuffle.  Streams
+    pass ``dedupe=False`` and remove copies with watermarked state instead.
     """
     checked = validate_messages(messages).where(F.col("reason").isNull())
     cols = [
@@ -83,7 +85,8 @@ def parse_posts(messages: DataFrame, extra: Mapping[str, Column] | None = None)
     ]
     for name, expr in (extra or {}).items():
         cols.append(expr.alias(name))
-    return distinct_messages(checked.select(*cols))
+    out = checked.select(*cols)
+    return distinct_messages(out) if dedupe else out
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
