@@ -9,6 +9,7 @@ machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +34,19 @@ def load_messages(spark: SparkSession, root: str, name: str = "feed_messages") -
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for checkpoints and intermediate tables.
+
+    It is read from the session (``spark.checkpoint.dir`` or the context's
+    checkpoint folder).  Only a local-mode session without one gets a fresh
+    scratch folder of its own; on a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
@@ -80,25 +90,26 @@ def append_table(df: DataFrame, path: str, table: str | None = None) -> None:
 def checked_append(df: DataFrame, table: str, path: str) -> DataFrame:
     """Append ``df`` to a catalogued table after checking its schema; return the rows added.
 
-    Creates the database and the table when missing.  When the table exists,
-    its column names, order and types must equal ``df``'s (nullability is
-    ignored), otherwise nothing is written.  The added rows are tagged with a
-    load id so they can be read back without touching older rows.
+    Creates the database and the table (stored at ``path``) when missing.
+    When the table exists, its column names, order and types must equal
+    ``df``'s (nullability is ignored), otherwise nothing is written.
     """
     spark = df.sparkSession
+    base = path.rstrip("/").rsplit("/", 1)[0]
     if "." in table:
         db = table.split(".")[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    check_schema(df.schema, existing_schema(spark, table, path), f"table {table}")
-    load_id = uuid.uuid4().hex
-    staged = f"{path.rstrip('/')}_loads/{load_id}"
-    # Written once to a staging folder so the rows appended and the rows
-    # returned are the same materialised result.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{base}/{db}.db'")
+    check_schema(df.schema, existing_schema(spark, table, None if spark.catalog.tableExists(table) else path),
+                 f"table {table}")
+    # Materialised once so the rows appended and the rows returned are the
+    # same result.
+    staged = f"{base}/loads/{uuid.uuid4().hex}"
     df.write.mode("overwrite").parquet(staged)
     added = spark.read.parquet(staged)
-    added.write.mode("append").format("parquet").save(path)
-    if not spark.catalog.tableExists(table):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    if spark.catalog.tableExists(table):
+        added.write.insertInto(table)
+    else:
+        added.write.format("parquet").option("path", path).mode("append").saveAsTable(table)
     return added
 
 
