@@ -23,13 +23,14 @@ POST_COLUMNS = ["message_id", "publish_ts", "text", "lang"]
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
-    """Add ``payload`` (the JSON object as VARIANT, NULL if invalid) and ``reason``.
+    """Add ``reason`` and ``payload`` (the parsed JSON value as VARIANT).
 
     ``reason`` is NULL for a valid post, else the first failing check out of
     not_json, not_object, duplicate_key, missing_text, text_not_string,
     missing_lang, lang_not_string.  A valid post is exactly one strict JSON
     object with no repeated top-level key whose top-level ``text`` and
-    ``lang`` are JSON strings.
+    ``lang`` are JSON strings.  ``payload`` is meaningful only where
+    ``reason`` is NULL.
     """
     spark = messages.sparkSession
     value = F.col("value")
@@ -55,11 +56,12 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         .when(lang.isNull(), F.lit("missing_lang"))
         .when(~P.is_json_string(lang), F.lit("lang_not_string"))
     )
-    return (
-        staged.withColumn("reason", reason)
-        .withColumn("payload", F.when(F.col("reason").isNull(), v))
-        .drop("_lenient", "_strict_ok", "_value1")
-    )
+    # The checks reference the parsed value many times.  Emitting them from
+    # a one-element generator keeps the parse in the projection below it:
+    # a filter on ``reason`` cannot be pushed beneath the generator, where
+    # it would inline (and re-run) the parse once per reference.
+    keep = [c for c in staged.columns if c not in ("_lenient", "_strict_ok", "_value1")]
+    return staged.select(*keep, F.inline(F.array(F.struct(reason.alias("reason"), v.alias("payload")))))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
