@@ -12,10 +12,25 @@ from textpulse.operators.windows import use_utc
 from textpulse.sources.tables import load_messages, load_table
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread an input that arrives in too few splits over the cluster's cores.
+
+    A table stored as one large row group is read by a single task, which
+    would then parse every payload alone.  Only in that case the rows are
+    redistributed (by ``keys`` when given, so a later aggregation on them
+    needs no second shuffle); a table with enough splits is left as read.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 > cores:
+        return df
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys) if keys else df.repartition(parts)
+
+
 def feed(spark: SparkSession, root: str) -> DataFrame:
-    """The raw message feed of ``root``."""
+    """The raw message feed of ``root`` (spread by message_id when stored in few splits)."""
     use_utc(spark)
-    return load_messages(spark, root, "feed_messages")
+    return spread(load_messages(spark, root, "feed_messages"), "message_id")
 
 
 def posts(spark: SparkSession, root: str, extra: Mapping[str, Column] | None = None) -> DataFrame:
@@ -41,4 +56,4 @@ def gazetteer(spark: SparkSession, root: str) -> DataFrame:
 def text_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the text files of ``root``: path, line_no, line."""
     use_utc(spark)
-    return load_table(spark, root, "text_lines")
+    return spread(load_table(spark, root, "text_lines"))
