@@ -65,3 +65,29 @@ def analyze_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = docs.repartition("doc_id")
     return language.analyze_texts(docs, common.tag_lexicon(spark, root), common.sentiment_lexicon(spark, root),
                                   id_col="doc_id")
+
+
+# DuckDB statements over the raw lexicon tables, stating what the cleaners return.
+CLEAN_TAG_LEXICON_SQL = """
+SELECT term, min(tag) AS tag
+FROM (SELECT lower(regexp_replace(term, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS term, tag
+      FROM tag_lexicon WHERE tag IS NOT NULL)
+WHERE length(term) > 0
+GROUP BY term
+"""
+
+CLEAN_SENTIMENT_LEXICON_SQL = """
+SELECT term, avg(weight) AS weight
+FROM (SELECT lower(regexp_replace(term, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS term, weight
+      FROM sentiment_lexicon WHERE weight IS NOT NULL)
+WHERE length(term) > 0
+GROUP BY term
+"""
+
+CLEAN_GAZETTEER_SQL = """
+SELECT name, min(type) AS type
+FROM (SELECT regexp_replace(name, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS name, type
+      FROM gazetteer WHERE type IS NOT NULL)
+WHERE length(name) > 0
+GROUP BY name
+"""

@@ -426,3 +426,20 @@ def approx_post_length_quantiles(spark: SparkSession, root: str, accuracy: int =
         "lang", "posts", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"),
         F.col("q")[2].cast("bigint").alias("p99"),
     )
+
+
+# DuckDB statements over feed_messages, stating what the queries return.
+POST_EVENT_TIMES_SQL = """
+SELECT DISTINCT ON (message_id) message_id,
+       CASE WHEN regexp_full_match(coalesce(attributes['ts_ms'], ''), '[0-9]{1,15}')
+            THEN make_timestamp(CAST(attributes['ts_ms'] AS BIGINT) * 1000)
+            ELSE CAST(publish_ts AS TIMESTAMP) END AS event_ts,
+       CASE WHEN regexp_full_match(coalesce(attributes['ts_ms'], ''), '[0-9]{1,15}')
+            THEN 'attribute' ELSE 'publish' END AS origin
+FROM feed_messages
+"""
+
+DEDUPE_MESSAGES_SQL = """
+SELECT DISTINCT ON (message_id) message_id, publish_ts, ordering_key, attributes, value
+FROM feed_messages
+"""

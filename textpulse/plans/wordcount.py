@@ -121,3 +121,33 @@ def windowed_word_count(spark: SparkSession, root: str, minutes: int = 1, path:
                               observation or Observation("windowed_word_count"))
     rows.write.mode("append").parquet(location)
     return spark.read.parquet(location)
+
+
+# DuckDB statements over tables registered under their own names; each states
+# what the query of the same name returns.
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS count, word || ': ' || CAST(count(*) AS VARCHAR) AS value
+FROM (SELECT unnest(regexp_extract_all(line, '[A-Za-z'']+')) AS word FROM text_lines)
+GROUP BY word
+"""
+
+WORD_COUNT_PER_FILE_SQL = """
+SELECT path, word, count(*) AS count
+FROM (SELECT path, unnest(regexp_extract_all(line, '[A-Za-z'']+')) AS word FROM text_lines)
+GROUP BY path, word
+"""
+
+LINE_STATS_PER_FILE_SQL = """
+WITH words AS (
+  SELECT path, unnest(regexp_extract_all(line, '[A-Za-z'']+')) AS word FROM text_lines
+)
+SELECT l.path, l.lines, l.blank_lines, l.words, coalesce(d.distinct_words, 0) AS distinct_words, l.max_line_chars
+FROM (
+  SELECT path, count(*) AS lines,
+         count(*) FILTER (WHERE regexp_full_match(line, '[\\x00-\\x20]*')) AS blank_lines,
+         sum(len(regexp_extract_all(line, '[A-Za-z'']+'))) AS words,
+         max(length(line)) AS max_line_chars
+  FROM text_lines GROUP BY path
+) l
+LEFT JOIN (SELECT path, count(DISTINCT word) AS distinct_words FROM words GROUP BY path) d ON l.path = d.path
+"""
