@@ -49,7 +49,7 @@ def explode_matches(texts: DataFrame, id_col: str, text_col: str, pattern: str,
     pieces = texts.select(
         id_col, *keep, F.posexplode(F.arrays_zip(tokens.alias("token"), gaps.alias("gap"))).alias("pos", "z")
     ).where(F.col("z.token").isNotNull())
-    width = F.length(F.col("z.gap")) + utf16_length(F.col("z.token"))
+    width = utf16_length(F.col("z.gap")) + utf16_length(F.col("z.token"))
     w = Window.partitionBy(id_col).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return pieces.select(
         id_col,
