@@ -44,7 +44,7 @@ def parse_posts(spark: SparkSession, root: str, out_dir: str | None = None) -> D
         F.try_variant_get("payload", "$.text", "string").alias("text"),
         F.try_variant_get("payload", "$.lang", "string").alias("lang"),
     )
-    distinct_messages(checked).write.mode("overwrite").parquet(f"{out}/checked")
+    distinct_messages(checked).write.parquet(f"{out}/checked")
     staged = spark.read.parquet(f"{out}/checked")
     append_table(staged.where(F.col("reason").isNotNull()).select("message_id", "publish_ts", "value", "reason"),
                  f"{out}/quarantine")
@@ -222,7 +222,7 @@ def publish_post_texts(spark: SparkSession, root: str, label: str = "ts_ms",
     msgs = text_messages(common.posts(spark, root).select("message_id", "publish_ts", "text"), "text",
                          label=label, ts_col="publish_ts").select("message_id", "value", "attributes")
     location = topic_dir or f"{work_path(spark, 'publish_post_texts')}/topic"
-    msgs.write.mode("overwrite").parquet(f"{location}_staged")
+    msgs.write.parquet(f"{location}_staged")
     staged = spark.read.parquet(f"{location}_staged")
     publish_messages(staged, location)
     return staged

@@ -42,7 +42,7 @@ def train_word_tagger(lexicon: DataFrame, model_path: str | None = None) -> tupl
     model = naive_bayes_pipeline().fit(train)
     score = accuracy(with_predicted_label(model, test))
     if model_path is not None:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return model, score
 
 
@@ -57,7 +57,7 @@ def unknown_word_tagger(spark: SparkSession, root: str, model_dir: str | None =
     out = model_dir or work_path(spark, "unknown_word_tagger")
     lexicon = common.tag_lexicon(spark, root)
     model, score = train_word_tagger(lexicon, f"{out}/model")
-    spark.createDataFrame([(float(score),)], "held_out_accuracy double").write.mode("overwrite").parquet(
+    spark.createDataFrame([(float(score),)], "held_out_accuracy double").write.parquet(
         f"{out}/accuracy")
     tokens = tag_tokens(common.posts(spark, root), lexicon, with_offsets=False)
     words = tokens.select(F.lower("token").alias("term")).where(F.col("term").rlike(r"\A\p{L}+\z")).distinct()
@@ -93,8 +93,8 @@ def language_identifier(spark: SparkSession, root: str, model_dir: str | None =
     test_split = held_out(F.col("message_id").cast("string"))
     model = naive_bayes_pipeline(num_features=1 << 14).fit(labelled.where(~test_split))
     score = accuracy(with_predicted_label(model, labelled.where(test_split)))
-    model.write().overwrite().save(f"{out}/model")
-    spark.createDataFrame([(float(score),)], "held_out_accuracy double").write.mode("overwrite").parquet(
+    model.write().save(f"{out}/model")
+    spark.createDataFrame([(float(score),)], "held_out_accuracy double").write.parquet(
         f"{out}/accuracy")
     scored = with_predicted_label(model, featured)
     return scored.select("message_id", "lang", F.col("predicted").alias("predicted_lang"),

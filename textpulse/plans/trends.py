@@ -76,7 +76,7 @@ def term_trend_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back (cuts lineage, one computation)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

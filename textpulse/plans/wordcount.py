@@ -40,7 +40,7 @@ def word_count(spark: SparkSession, root: str, out_dir: str | None = None,
     out = out_dir or work_path(spark, "word_count")
     obs = observation or Observation("word_count")
     rows = word_count_rows(common.text_lines(spark, root), obs)
-    rows.write.mode("overwrite").parquet(f"{out}/counts")
+    rows.write.parquet(f"{out}/counts")
     staged = spark.read.parquet(f"{out}/counts")
     write_text_shards(staged, f"{out}/text")
     return staged

@@ -104,7 +104,7 @@ def checked_append(df: DataFrame, table: str, path: str) -> DataFrame:
     # Materialised once so the rows appended and the rows returned are the
     # same result.
     staged = f"{base}/loads/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(staged)
+    df.write.parquet(staged)
     added = spark.read.parquet(staged)
     if spark.catalog.tableExists(table):
         added.write.insertInto(table)
@@ -114,8 +114,11 @@ def checked_append(df: DataFrame, table: str, path: str) -> DataFrame:
 
 
 def write_text_shards(df: DataFrame, path: str, column: str = "value", shards: int | None = None) -> None:
-    """Write one line per row of ``column`` as text files (unsorted shards)."""
+    """Write one line per row of ``column`` as text files (unsorted shards) to a new folder.
+
+    An existing folder is never replaced: the write fails instead.
+    """
     out = df.select(F.col(column).cast("string"))
     if shards is not None:
         out = out.repartition(shards)
-    out.write.mode("overwrite").text(path)
+    out.write.text(path)
