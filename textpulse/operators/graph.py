@@ -100,3 +100,37 @@ def tree_roots(parents: DataFrame, max_iter: int = 64) -> DataFrame:
         ), i)
     return state.select("id", F.when(F.col("done"), F.col("ptr")).alias("root"),
                         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest node id reachable from every node of an undirected graph: node, component.
+
+    ``edges`` has (a, b) of one orderable type; loops and NULL ends are
+    ignored, so a node without a link to another node is not returned.
+    Alternates the large-star and small-star steps: every node links its
+    neighbours to the smallest node it knows, until each component is one
+    star around its smallest node.  Each step is a pre-aggregated minimum and
+    a join, never a collected neighbour list, so a hub with a third of all
+    links is split like any skewed join.  One round is checkpointed at a time
+    and two scalars of it reach the driver.
+    """
+    shared_dir(edges.sparkSession)
+    a, b = F.col("a"), F.col("b")
+    links = edges.where(a != b).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = links.distinct().checkpoint(eager=True)
+    mark = None
+    while True:
+        stats = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        if tuple(stats) == mark or not stats[0]:
+            return links.select(a.alias("node"), b.alias("component")).unionByName(
+                links.select(b.alias("node"), b.alias("component"))).distinct()
+        mark = tuple(stats)
+        both = links.unionByName(links.select(b.alias("a"), a.alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        # Larger neighbours move to the smallest node known here.
+        large = both.join(least, "a").where(b > a).select(b.alias("a"), F.col("m").alias("b")).distinct()
+        # Smaller neighbours, and the node itself, do the same.
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(b.alias("a"), F.col("m").alias("b")).where(a != b)
+        own = least.select("a", F.col("m").alias("b"))
+        links = small.unionByName(own).distinct().checkpoint(eager=True)
