@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.llm.bpe import encode_texts
 from textpulse.llm.mixing import mix_sources
+from textpulse.llm.toxicity import fit_toxicity, score_toxicity
 from textpulse.llm.urls import judge_urls
 from textpulse.sources.tables import load_table
 
@@ -43,3 +44,16 @@ def encode_documents(spark: SparkSession, root: str, vocabulary: str | None = No
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = load_table(spark, root, "documents").select("doc_id", "text")
     return encode_texts(docs, vocabulary, keep_ids=False).drop("text")
+
+
+def learned_from(parts: int, key: str = "doc_id") -> Column:
+    """Whether a row is for learning: all but those whose crc32 of the id leaves 2 when divided by ``parts``."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % parts != 2
+
+
+def score_documents_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is toxic, learned from the labels of three quarters of the ids."""
+    docs = load_table(spark, root, "documents").select("doc_id", "text")
+    labels = load_table(spark, root, "labels").where(learned_from(4))
+    return score_toxicity(docs, fit_toxicity(docs, labels)).select(
+        "doc_id", (~learned_from(4)).alias("held_out"), "score", "predicted")
