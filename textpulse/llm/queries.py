@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.llm.bpe import encode_texts
+from textpulse.llm.html_text import extract_pages
 from textpulse.llm.mixing import mix_sources
 from textpulse.llm.toxicity import fit_toxicity, score_toxicity
 from textpulse.llm.urls import judge_urls
@@ -57,3 +58,8 @@ def score_documents_toxicity(spark: SparkSession, root: str) -> DataFrame:
     labels = load_table(spark, root, "labels").where(learned_from(4))
     return score_toxicity(docs, fit_toxicity(docs, labels)).select(
         "doc_id", (~learned_from(4)).alias("held_out"), "score", "predicted")
+
+
+def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Article text of every web page."""
+    return extract_pages(load_table(spark, root, "pages").select("page_id", "url", "html")).drop("html")
