@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from textpulse.llm.bpe import encode_texts
 from textpulse.llm.html_text import extract_pages
 from textpulse.llm.mixing import mix_sources
+from textpulse.llm.near_duplicates import near_duplicate_groups
 from textpulse.llm.toxicity import fit_toxicity, score_toxicity
 from textpulse.llm.urls import judge_urls
 from textpulse.sources.tables import load_table
@@ -63,3 +64,8 @@ def score_documents_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Article text of every web page."""
     return extract_pages(load_table(spark, root, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_duplicate_groups(load_table(spark, root, "documents"), words=3, percent=85)
