@@ -11,6 +11,7 @@ from textpulse.llm.bpe import encode_texts
 from textpulse.llm.html_text import extract_pages
 from textpulse.llm.mixing import mix_sources
 from textpulse.llm.near_duplicates import near_duplicate_groups
+from textpulse.llm.recurrent_lm import score_documents
 from textpulse.llm.toxicity import fit_toxicity, score_toxicity
 from textpulse.llm.urls import judge_urls
 from textpulse.sources.tables import load_table
@@ -69,3 +70,9 @@ def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicate_groups(load_table(spark, root, "documents"), words=3, percent=85)
+
+
+def score_documents_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document, learned from six sevenths of the ids."""
+    scores = score_documents(load_table(spark, root, "documents").select("doc_id", "text"), learned_from(7))
+    return scores.withColumn("held_out", ~learned_from(7))
