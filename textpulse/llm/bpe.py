@@ -204,7 +204,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", keep_ids:
     """
     docs.sparkSession.sparkContext.addFile(vocabulary)
     name = os.path.basename(vocabulary)
-    added = {"n_tokens": "bigint", **({"token_ids": "array<bigint>"} if keep_ids else {}),
+    added = {"n_tokens": "bigint", **({"token_ids": "array<int>"} if keep_ids else {}),
              "ids_sha256": "string", "decoded_sha256": "string"}
     base = docs.drop(*added)
     schema = ", ".join([*(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in base.schema.fields),
@@ -216,7 +216,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", keep_ids:
             ids = codec.encode(["" if t is None else t for t in rows[text]])
             rows["n_tokens"] = [len(x) // 4 for x in ids]
             if keep_ids:
-                rows["token_ids"] = [np.frombuffer(x, "<u4").astype("i8") for x in ids]
+                rows["token_ids"] = [np.frombuffer(x, "<i4") for x in ids]
             rows["ids_sha256"] = [hashlib.sha256(x).hexdigest() for x in ids]
             rows["decoded_sha256"] = [hashlib.sha256(codec.decode(x).encode()).hexdigest() for x in ids]
             yield rows

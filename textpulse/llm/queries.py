@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.llm.bpe import encode_texts
+from textpulse.llm.graph_index import nearest_by_graph
 from textpulse.llm.html_text import extract_pages
+from textpulse.llm.impact_index import exact_top_k
 from textpulse.llm.mixing import mix_sources
 from textpulse.llm.near_duplicates import near_duplicate_groups
 from textpulse.llm.recurrent_lm import score_documents
@@ -76,3 +78,19 @@ def score_documents_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of each document, learned from six sevenths of the ids."""
     scores = score_documents(load_table(spark, root, "documents").select("doc_id", "text"), learned_from(7))
     return scores.withColumn("held_out", ~learned_from(7))
+
+
+def _vectors(spark: SparkSession, root: str) -> DataFrame:
+    return load_table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by a graph index."""
+    vectors = _vectors(spark, root)
+    return nearest_by_graph(vectors, vectors.where(F.col("id") % 20 == 0), 20)
+
+
+def best_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 highest-scoring embeddings of every hundredth one, in whole numbers and exactly."""
+    vectors = _vectors(spark, root)
+    return exact_top_k(vectors, vectors.where(F.col("id") % 100 == 0), 10)
