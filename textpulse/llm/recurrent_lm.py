@@ -202,7 +202,9 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
     own_class[np.searchsorted(head["code"], own)] = np.arange(1, len(own) + 1)
     model = LanguageModel(head["code"].to_numpy(), head["n"].to_numpy(), own_class, size, tokens,
                           int(endings["words"].sum() + (head["code"] == END).sum()), new_parameters(OWN + ENDINGS))
-    warm_up = texts.orderBy(F.xxhash64("id"), "id").limit(WARM_UP_TEXTS).select("text")
+    # Ids are chosen alone, so no task sends texts that aren't taken; the few chosen go to every executor.
+    chosen = texts.select("id").orderBy(F.xxhash64("id"), "id").limit(WARM_UP_TEXTS)
+    warm_up = texts.join(F.broadcast(chosen), "id", "left_semi").orderBy(F.xxhash64("id"), "id").select("text")
     first = model.classes((row.text for row in warm_up.toLocalIterator()), WordCodes())
     for rate in (0.02, 0.01):
         model.network = train(model.network, first, rate)
