@@ -36,7 +36,7 @@ EMOJI = r"[\x{1F300}-\x{1FAFF}]"
 LINK_HOST = r"^https?://([^/?#]*)"
 
 # Client name inside the payload's HTML source link.
-SOURCE_CLIENT = r">(.*?)</a>"
+SOURCE_CLIENT = r"(?s)>(.*?)</a>"
 
 # A JSON document whose first non-white-space character opens an object.
 JSON_OBJECT_START = r"^[ \t\n\r]*\{"

@@ -1,19 +1,16 @@
 """Strict JSON checks of message payloads, evaluated as Spark expressions.
 
 A payload is parsed once into a VARIANT.  ``try_parse_json`` alone accepts a
-valid value followed by junk (``{"a":1} x``), so the payload is wrapped in
-``[`` ... ``]`` first: junk after the value then breaks the array and the
-parse fails, and a second value shows up as a second element.
+valid value followed by junk (``{"a":1} x``), so the payload is parsed as the
+first element of an array whose second element is a hash of the payload: only
+if the payload is exactly one JSON value does the hash stand where it should.
 
-Duplicate keys make the strict parse fail.  Only failed payloads are parsed
-again (lazily, inside ``CASE WHEN``) to tell a top-level duplicate key apart
-from malformed text.
+The parse keeps the last of repeated keys, as a session setting that stays on;
+a repeated top-level key shows up in the payload's list of keys.
 """
 
 from __future__ import annotations
 
-import contextlib
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,31 +30,21 @@ REASONS = (
 _DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
-@contextlib.contextmanager
-def duplicate_keys_allowed(spark: SparkSession):
-    """Build (analyse) DataFrames whose ``try_parse_json`` keeps the last of repeated keys.
+def allow_duplicate_keys(spark: SparkSession) -> None:
+    """Let this session's JSON parsing keep the last of repeated keys.
 
-    The setting is captured when an expression is analysed, so DataFrames
-    built inside the block keep the lenient parse after the block ends.
+    Spark may build a plan's parse anew whenever the plan is used again, so the
+    setting must not change back in between.
     """
-    before = spark.conf.get(_DUPLICATE_KEYS_CONF, "false")
     spark.conf.set(_DUPLICATE_KEYS_CONF, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_DUPLICATE_KEYS_CONF, before)
-
-
-def wrapped_parse(value: Column) -> Column:
-    """VARIANT array holding the payload, or NULL when it is not strict JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
 
 
-def single_value(wrapped: Column) -> Column:
-    """The one JSON value of a wrapped payload; NULL when there is not exactly one."""
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(second.isNull(), first)
+def parse_value(value: Column) -> Column:
+    """VARIANT of a payload that is exactly one JSON value, else NULL."""
+    mark = F.xxhash64(value)
+    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(parsed, "$[1]", "bigint") == mark) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def is_object_text(value: Column) -> Column:
@@ -99,8 +86,7 @@ def integer_field(obj: Column, path: str) -> Column:
     """A field as BIGINT when it is a JSON integer, else NULL."""
     f = field(obj, path)
     return F.when(
-        F.schema_of_variant(f).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-        | F.schema_of_variant(f).rlike(r"^DECIMAL\(\d+,0\)$"),
+        F.schema_of_variant(f).isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
         F.try_variant_get(f, "$", "bigint"),
     )
 

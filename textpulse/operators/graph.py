@@ -1,9 +1,8 @@
 """Graph algorithms as iterated DataFrame joins.
 
-Both algorithms keep the graph in DataFrames: each iteration is one join
-and one aggregation, and lineage is cut every few iterations with a reliable
-``checkpoint()`` in the session's checkpoint folder, so a lost executor
-recomputes at most a few iterations.  Only a per-iteration scalar (the
+All algorithms keep the graph in DataFrames.  Each iteration is a few joins and
+aggregations, and ends with a reliable ``checkpoint()`` in the session's
+checkpoint folder, so a lost executor recomputes at most one iteration.  Only a per-iteration scalar (the
 change of the ranks, or the number of unresolved rows) reaches the driver.
 """
 
@@ -14,15 +13,6 @@ from pyspark.sql import functions as F
 
 from textpulse.sources.tables import shared_dir
 
-CHECKPOINT_EVERY = 10
-
-
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    if i % CHECKPOINT_EVERY == 0:
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
-
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_iter: int = 200) -> DataFrame:
@@ -31,7 +21,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     ``edges`` has (src, dst, weight) with positive weights, ``nodes`` a
     ``node`` column holding every node (edge endpoints included).  A node
     without out-edges spreads its mass evenly over all nodes.  Iterates
-    until the L1 change of the scores is below ``tol``.
+    until the L1 change of the scores is below ``tol``, and raises if that takes
+    more than ``max_iter`` steps.
     """
     nodes = nodes.select("node").distinct()
     n = nodes.count()
@@ -68,36 +59,34 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
         ranks = new.drop("old")
         dangling = stats["dangling"]
         if stats["delta"] is None or stats["delta"] < tol:
-            break
-    return ranks.select("node", "score")
+            return ranks.select("node", "score")
+    raise ValueError(f"the ranks still move by {stats['delta']} after {max_iter} iterations")
 
 
-def tree_roots(parents: DataFrame, max_iter: int = 64) -> DataFrame:
+def tree_roots(parents: DataFrame) -> DataFrame:
     """Root and depth of every node of a forest given as (id, parent).
 
     ``parent`` is NULL for a root and must name another id otherwise.
     Pointer jumping: every row points at an ancestor at a known distance
     and each iteration replaces the pointer by the pointer's pointer, so a
-    chain of depth d resolves in about log2(d) joins.  A root points at
-    itself at distance 0.  Nodes on a cycle never reach a root and are
-    returned with NULL root and depth.
+    chain of depth d resolves in about log2(d) joins.  Nodes on a cycle, and
+    those below one, have no root: both columns are NULL.  They are known for
+    what they are once a chain through all nodes would have ended.
     """
+    shared_dir(parents.sparkSession)
     state = parents.select(
-        "id", F.coalesce("parent", "id").alias("ptr"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
+        "id", F.coalesce("parent", "id").alias("ptr"), F.col("parent").isNotNull().cast("bigint").alias("dist"),
         F.col("parent").isNull().alias("done"),
-    )
-    for i in range(1, max_iter + 1):
-        if state.where(~F.col("done")).isEmpty():
-            break
-        target = state.select(F.col("id").alias("tid"), F.col("ptr").alias("tptr"), F.col("dist").alias("tdist"),
+    ).checkpoint(eager=True)
+    steps = state.count().bit_length()
+    while steps and not state.where(~F.col("done")).isEmpty():
+        target = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("tptr"), F.col("dist").alias("tdist"),
                               F.col("done").alias("tdone"))
-        state = _cut(state.join(target, F.col("ptr") == F.col("tid"), "left").select(
-            "id",
-            F.when(F.col("done"), F.col("ptr")).otherwise(F.coalesce("tptr", "ptr")).alias("ptr"),
-            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.coalesce("tdist", F.lit(0))).alias("dist"),
-            (F.col("done") | F.coalesce("tdone", F.lit(False))).alias("done"),
-        ), i)
+        # What is done stays; the rest moves on by as far as its pointer has got.
+        moved = state.where(~F.col("done")).join(target, "ptr").select(
+            "id", F.col("tptr").alias("ptr"), (F.col("dist") + F.col("tdist")).alias("dist"), F.col("tdone").alias("done"))
+        state = state.where("done").unionByName(moved).checkpoint(eager=True)
+        steps -= 1
     return state.select("id", F.when(F.col("done"), F.col("ptr")).alias("root"),
                         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))
 

@@ -2,8 +2,8 @@
 
 Tokenising, tagging, polarity and entity lookup are table operations: texts
 are split by a regular expression inside the JVM, exploded to one row per
-token and joined against small cleaned lexicons (broadcast behind a size
-check).  Per-text results are re-assembled with an aggregation on the text
+token and joined against small cleaned lexicons (which Spark broadcasts below
+its size threshold).  Per-text results are re-assembled with an aggregation on the text
 id, which needs no extra shuffle because posts arrive hash-partitioned by
 that id.
 
@@ -17,14 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions.patterns import LETTER_DIGIT_RUN, TOKEN
-from textpulse.operators.joins import bounded_broadcast
 
 TOKEN_STRUCT = "struct<pos:int,token:string,tag:string,begin_offset:int>"
 ENTITY_STRUCT = "struct<begin_offset:int,name:string,type:string>"
 
-# Longest gazetteer name, in words, matched by extract_entities.
-MAX_NAME_WORDS = 3
-
 
 def utf16_length(col: Column) -> Column:
     """Length of a string in UTF-16 code units."""
@@ -35,7 +31,7 @@ def explode_matches(texts: DataFrame, id_col: str, text_col: str, pattern: str,
                     with_offsets: bool = True, keep: list[str] | None = None) -> DataFrame:
     """One row per regex match in each text: id, pos (from 0), token[, begin_offset, gap].
 
-    ``gap`` is the text between the previous match and this one.
+    ``gap`` and ``next_gap`` are the text from the previous match and to the next one.
     ``begin_offset`` counts UTF-16 units before the match; it is a running
     sum over the text's pieces, computed by a window partitioned by the id
     (posts are already partitioned that way, so only a local sort is added).
@@ -47,7 +43,8 @@ def explode_matches(texts: DataFrame, id_col: str, text_col: str, pattern: str,
         return texts.select(id_col, *keep, F.posexplode(tokens).alias("pos", "token"))
     gaps = F.split(F.col(text_col), pattern, -1)
     pieces = texts.select(
-        id_col, *keep, F.posexplode(F.arrays_zip(tokens.alias("token"), gaps.alias("gap"))).alias("pos", "z")
+        id_col, *keep, F.posexplode(F.arrays_zip(
+            tokens.alias("token"), gaps.alias("gap"), F.slice(gaps, 2, F.size(gaps)).alias("next_gap"))).alias("pos", "z")
     ).where(F.col("z.token").isNotNull())
     width = utf16_length(F.col("z.gap")) + utf16_length(F.col("z.token"))
     w = Window.partitionBy(id_col).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -58,6 +55,7 @@ def explode_matches(texts: DataFrame, id_col: str, text_col: str, pattern: str,
         F.col("z.token").alias("token"),
         (F.sum(width).over(w) - utf16_length(F.col("z.token"))).cast("int").alias("begin_offset"),
         F.col("z.gap").alias("gap"),
+        F.col("z.next_gap").alias("next_gap"),
     )
 
 
@@ -81,7 +79,7 @@ def tag_tokens(posts: DataFrame, tag_lexicon: DataFrame, id_col: str = "message_
     """
     keep = keep or []
     tokens = explode_matches(posts, id_col, text_col, TOKEN, with_offsets=with_offsets, keep=keep)
-    lex = bounded_broadcast(tag_lexicon.select(F.col("term").alias("_term"), F.col("tag").alias("_tag")))
+    lex = tag_lexicon.select(F.col("term").alias("_term"), F.col("tag").alias("_tag"))
     joined = tokens.join(lex, F.lower(F.col("token")) == F.col("_term"), "left")
     cols = [id_col, *keep, "pos", "token", F.coalesce(F.col("_tag"), fallback_tag(F.col("token"))).alias("tag")]
     if with_offsets:
@@ -94,14 +92,6 @@ def is_clean_noun(term: Column) -> Column:
     return (term != F.lit("#")) & ~term.startswith("http")
 
 
-def sentiment_hits(posts: DataFrame, sentiment_lexicon: DataFrame, id_col: str = "message_id",
-                   text_col: str = "text") -> DataFrame:
-    """Token rows of each text that hit the (clean) sentiment lexicon: id, weight."""
-    tokens = explode_matches(posts, id_col, text_col, TOKEN, with_offsets=False)
-    lex = bounded_broadcast(sentiment_lexicon.select(F.col("term").alias("_term"), F.col("weight")))
-    return tokens.join(lex, F.lower(F.col("token")) == F.col("_term"), "inner").select(id_col, "weight")
-
-
 def polarity(weights: Column) -> Column:
     """Aggregate: sum of weights over sum of absolute weights, 0 without hits, as FLOAT."""
     total = F.sum(weights)
@@ -109,48 +99,53 @@ def polarity(weights: Column) -> Column:
     return F.coalesce(F.when(scale != 0, total / scale), F.lit(0.0)).cast("float")
 
 
+def token_lookup(texts: DataFrame, lexicon: DataFrame, id_col: str, text_col: str, keep: list[str]) -> DataFrame:
+    """Tokens with the lexicon's columns: id, keep, pos, token, ...; a text without tokens has one row with a NULL token."""
+    tokens = texts.select(id_col, *keep, F.posexplode_outer(F.regexp_extract_all(text_col, F.lit(TOKEN), 0)).alias("pos", "token"))
+    return tokens.join(lexicon.withColumnRenamed("term", "_term"), F.lower("token") == F.col("_term"), "left").drop("_term")
+
+
 def score_sentiment(posts: DataFrame, sentiment_lexicon: DataFrame, id_col: str = "message_id",
-                    text_col: str = "text") -> DataFrame:
-    """One polarity score in [-1, 1] per text (0 when no token hits the lexicon)."""
-    scores = sentiment_hits(posts, sentiment_lexicon, id_col, text_col).groupBy(id_col).agg(
-        polarity(F.col("weight")).alias("sentiment")
-    )
-    return posts.select(id_col).join(scores, id_col, "left").select(
-        id_col, F.coalesce(F.col("sentiment"), F.lit(0.0).cast("float")).alias("sentiment")
-    )
+                    text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """One polarity score in [-1, 1] per text (0 when no token hits the lexicon), with the columns ``keep``."""
+    keep = keep or []
+    return token_lookup(posts, sentiment_lexicon.select("term", "weight"), id_col, text_col, keep).groupBy(id_col, *keep).agg(
+        polarity(F.col("weight")).alias("sentiment"))
 
 
 def entity_mentions(posts: DataFrame, gazetteer: DataFrame, id_col: str = "message_id",
                     text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Gazetteer mentions: id, begin_offset, name, type (longest match first, no overlap).
 
-    Candidates are runs of letters and digits joined by single spaces (one to
-    three runs), so a match never starts or ends inside a word.  The greedy
-    left-to-right choice is made per text with an ``aggregate`` over its
-    (few) sorted candidates.
+    A name is looked up from its first to its last run of letters and digits,
+    whatever stands between its runs; characters before and after them must
+    match too.  As many runs are joined as the gazetteer's longest name has.
+    A match never starts or ends inside a word; a name without letters and
+    digits is never found.  The greedy left-to-right choice is made per text
+    with an ``aggregate`` over its (few) sorted candidates.
     """
     keep = keep or []
+    core = F.regexp_extract("name", r"(?s)^[^\p{L}\p{N}]*(.*?)[^\p{L}\p{N}]*$", 1)
+    names = gazetteer.select(
+        F.col("name").alias("_name"), "type", core.alias("_core"),
+        F.regexp_extract("name", r"(?s)^([^\p{L}\p{N}]*)", 1).alias("_before"),
+        F.regexp_extract("name", r"(?s)([^\p{L}\p{N}]*)$", 1).alias("_after")).where(F.col("_core") != "")
+    longest = names.agg(F.max(F.regexp_count("_name", F.lit(LETTER_DIGIT_RUN)))).first()[0] or 1
     runs = explode_matches(posts, id_col, text_col, LETTER_DIGIT_RUN, keep=keep)
-    w = Window.partitionBy(id_col).orderBy("pos")
-    following = []
-    for k in range(1, MAX_NAME_WORDS):
-        following += [F.lead("gap", k).over(w).alias(f"_gap{k}"), F.lead("token", k).over(w).alias(f"_tok{k}")]
-    runs = runs.select(id_col, *keep, "pos", "begin_offset", "token", *following)
-    cands = [F.struct(F.lit(1).alias("n"), F.col("token").alias("name"))]
-    phrase = F.col("token")
-    joined_by_space = F.lit(True)
-    for k in range(1, MAX_NAME_WORDS):
-        joined_by_space = joined_by_space & (F.col(f"_gap{k}") == F.lit(" "))
-        phrase = F.concat(phrase, F.lit(" "), F.col(f"_tok{k}"))
-        cands.append(F.struct(F.lit(k + 1).alias("n"), F.when(joined_by_space, phrase).alias("name")))
-    candidates = runs.select(id_col, *keep, "pos", "begin_offset", F.explode(F.array(*cands)).alias("c")).where(
-        F.col("c.name").isNotNull()
-    )
-    gaz = bounded_broadcast(gazetteer.select(F.col("name").alias("_name"), F.col("type")))
-    hits = candidates.join(gaz, F.col("c.name") == F.col("_name"), "inner").select(
+    ahead = F.collect_list(F.struct(F.concat("gap", "token").alias("piece"), "next_gap")).over(
+        Window.partitionBy(id_col).orderBy("pos").rowsBetween(1, max(1, longest - 1)))
+    phrases = F.transform(F.sequence(F.lit(0), F.least(F.size("_ahead"), F.lit(longest - 1))), lambda n: F.struct(
+        (n + 1).alias("n"), F.concat("token", F.array_join(F.slice(F.col("_ahead.piece"), 1, n), "")).alias("name"),
+        F.when(n == 0, F.col("next_gap")).otherwise(F.get("_ahead.next_gap", n - 1)).alias("next_gap")))
+    candidates = runs.withColumn("_ahead", ahead).select(
+        id_col, *keep, "pos", "begin_offset", "gap", F.explode(phrases).alias("c"))
+    hits = candidates.join(names, F.col("c.name") == F.col("_core"), "inner").where(
+        F.col("gap").endswith(F.col("_before")) & F.col("c.next_gap").startswith(F.col("_after"))
+    ).select(
         id_col, *keep, F.struct(
-            F.col("pos").alias("pos"), (-F.col("c.n")).alias("neg_len"), F.col("c.n").alias("n"),
-            F.col("begin_offset").alias("begin_offset"), F.col("_name").alias("name"), F.col("type").alias("type"),
+            F.col("pos").alias("pos"), (-F.col("c.n")).alias("neg_len"), (-F.length("_name")).alias("neg_chars"),
+            F.col("c.n").alias("n"), (F.col("begin_offset") - utf16_length(F.col("_before"))).cast("int").alias("begin_offset"),
+            F.col("_name").alias("name"), F.col("type").alias("type"),
         ).alias("m")
     )
     # Sorted by position, then longest first; keep a candidate when it starts
@@ -176,35 +171,36 @@ def entity_mentions(posts: DataFrame, gazetteer: DataFrame, id_col: str = "messa
     )
 
 
-def terms_by_tag(tokens: DataFrame, posts: DataFrame, id_col: str = "message_id") -> DataFrame:
-    """Two rows per text, (NOUN, nouns) and (ADJ, adjectives), lists in text order."""
-    lists = analysis_lists(tokens, posts, id_col)
-    return lists.select(id_col, F.expr("stack(2, 'NOUN', nouns, 'ADJ', adjs)").alias("tag", "terms"))
+def tagged_lists() -> list[Column]:
+    """Aggregates over tagged tokens: ``nouns`` and ``adjs`` in text order, duplicates and case kept."""
+    def listed(tag: str) -> Column:
+        found = F.sort_array(F.collect_list(F.when(F.col("tag") == tag, F.struct("pos", "token"))))
+        return F.transform(found, lambda t: t["token"])
 
+    return [listed("NOUN").alias("nouns"), listed("ADJ").alias("adjs")]
 
-def analysis_lists(tokens: DataFrame, posts: DataFrame, id_col: str = "message_id") -> DataFrame:
-    """Per text: nouns and adjs arrays (text order, duplicates and case kept); empty when none."""
-    picked = tokens.where(F.col("tag").isin("NOUN", "ADJ")).groupBy(id_col).agg(
-        F.sort_array(F.collect_list(F.when(F.col("tag") == "NOUN", F.struct("pos", "token")))).alias("_n"),
-        F.sort_array(F.collect_list(F.when(F.col("tag") == "ADJ", F.struct("pos", "token")))).alias("_a"),
-    )
-    empty = F.array().cast("array<string>")
-    return posts.select(id_col).join(picked, id_col, "left").select(
-        id_col,
-        F.coalesce(F.transform("_n", lambda s: s["token"]), empty).alias("nouns"),
-        F.coalesce(F.transform("_a", lambda s: s["token"]), empty).alias("adjs"),
-    )
 
-
-def analyze_texts(texts: DataFrame, tag_lexicon: DataFrame, sentiment_lexicon: DataFrame,
+def analyze_texts(texts: DataFrame, tag_lexicon: DataFrame, sentiment_lexicon: DataFrame | None = None,
                   id_col: str = "message_id", text_col: str = "text") -> DataFrame:
-    """One record per text: id, nouns, adjs, sentiment."""
-    tokens = tag_tokens(texts, tag_lexicon, id_col, text_col, with_offsets=False)
-    lists = analysis_lists(tokens, texts, id_col)
-    scores = score_sentiment(texts, sentiment_lexicon, id_col, text_col)
-    return lists.join(scores, id_col, "left").select(
-        id_col, "nouns", "adjs", F.coalesce("sentiment", F.lit(0.0).cast("float")).alias("sentiment")
-    )
+    """One record per text: id, nouns, adjs and, with a sentiment lexicon, sentiment.
+
+    Each text is split into tokens once; both lexicons are looked up on the
+    token rows, and one aggregation builds the record.
+    """
+    tokens = token_lookup(texts, tag_lexicon.select("term", "tag"), id_col, text_col, []).withColumn(
+        "tag", F.when(F.col("token").isNotNull(), F.coalesce("tag", fallback_tag(F.col("token")))))
+    record = tagged_lists()
+    if sentiment_lexicon is not None:
+        weights = sentiment_lexicon.select(F.col("term").alias("_term"), "weight")
+        tokens = tokens.join(weights, F.lower("token") == F.col("_term"), "left")
+        record.append(polarity(F.col("weight")).alias("sentiment"))
+    return tokens.groupBy(id_col).agg(*record)
+
+
+def terms_by_tag(texts: DataFrame, tag_lexicon: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
+    """Two rows per text, (NOUN, nouns) and (ADJ, adjectives), lists in text order."""
+    lists = analyze_texts(texts, tag_lexicon, None, id_col, text_col)
+    return lists.select(id_col, F.expr("stack(2, 'NOUN', nouns, 'ADJ', adjs)").alias("tag", "terms"))
 
 
 def annotate_texts(texts: DataFrame, tag_lexicon: DataFrame, sentiment_lexicon: DataFrame,

@@ -32,17 +32,9 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     ``lang`` are JSON strings.  ``payload`` is meaningful only where
     ``reason`` is NULL.
     """
-    spark = messages.sparkSession
+    P.allow_duplicate_keys(messages.sparkSession)
     value = F.col("value")
-    # The lenient parse (repeated keys allowed, last one wins) is analysed
-    # under its own setting and only evaluated for payloads that fail the
-    # strict parse, so valid traffic is parsed once.
-    with P.duplicate_keys_allowed(spark):
-        staged = messages.withColumn("_lenient", P.single_value(P.wrapped_parse(value)))
-    strict = P.wrapped_parse(value)
-    staged = staged.withColumn("_strict_ok", strict.isNotNull()).withColumn(
-        "_value1", F.when(strict.isNotNull(), P.single_value(strict)).otherwise(F.col("_lenient"))
-    )
+    staged = messages.withColumn("_value1", P.parse_value(value))
     v = F.col("_value1")
     is_object = P.is_object_text(value)
     text = P.field(v, "$.text")
@@ -50,7 +42,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(v.isNull(), F.lit("not_json"))
         .when(~is_object, F.lit("not_object"))
-        .when(~F.col("_strict_ok") & P.has_top_level_duplicate(value), F.lit("duplicate_key"))
+        .when(P.has_top_level_duplicate(value), F.lit("duplicate_key"))
         .when(text.isNull(), F.lit("missing_text"))
         .when(~P.is_json_string(text), F.lit("text_not_string"))
         .when(lang.isNull(), F.lit("missing_lang"))
@@ -60,7 +52,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     # a one-element generator keeps the parse in the projection below it:
     # a filter on ``reason`` cannot be pushed beneath the generator, where
     # it would inline (and re-run) the parse once per reference.
-    keep = [c for c in staged.columns if c not in ("_lenient", "_strict_ok", "_value1")]
+    keep = [c for c in staged.columns if c != "_value1"]
     return staged.select(*keep, F.inline(F.array(F.struct(reason.alias("reason"), v.alias("payload")))))
 
 

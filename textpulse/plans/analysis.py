@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textpulse.operators import language
 from textpulse.plans import common
-from textpulse.sources.tables import load_table
+from textpulse.sources.tables import load_table, materialize
 
 
 def clean_tag_lexicon(spark: SparkSession, root: str) -> DataFrame:
@@ -32,9 +32,7 @@ def tag_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def terms_by_tag(spark: SparkSession, root: str) -> DataFrame:
     """Two rows per post: its NOUN list and its ADJ list (text order, duplicates kept)."""
-    posts = common.posts(spark, root)
-    tokens = language.tag_tokens(posts, common.tag_lexicon(spark, root), with_offsets=False)
-    return language.terms_by_tag(tokens, posts)
+    return language.terms_by_tag(common.posts(spark, root), common.tag_lexicon(spark, root))
 
 
 def score_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +48,9 @@ def analyze_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def annotate_posts(spark: SparkSession, root: str) -> DataFrame:
     """Per post: tokens, polarity and entities in one record, with an error column."""
-    return language.annotate_texts(common.posts(spark, root), common.tag_lexicon(spark, root),
+    # Three analyses read the texts, so the feed is parsed into a table first.
+    posts = materialize(common.posts(spark, root).select("message_id", "text"))
+    return language.annotate_texts(posts, common.tag_lexicon(spark, root),
                                    common.sentiment_lexicon(spark, root), common.gazetteer(spark, root))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textpulse.functions import payload as P
 from textpulse.functions.patterns import EMOJI, HASHTAG, LINK_HOST, MENTION, SOURCE_CLIENT, TOKEN
-from textpulse.operators.language import entity_mentions, polarity, sentiment_hits, tag_tokens
+from textpulse.operators.language import entity_mentions, score_sentiment, tag_tokens
 from textpulse.operators.posts import (
     author_id,
     distinct_messages,
@@ -26,7 +26,7 @@ from textpulse.operators.posts import (
 )
 from textpulse.operators.windows import TREND_WINDOW
 from textpulse.plans import common
-from textpulse.sources.tables import append_table, work_path
+from textpulse.sources.tables import append_table, materialize, work_path
 from textpulse.sources.topics import publish_messages, text_messages
 
 # ---------------------------------------------------------------- messages
@@ -44,13 +44,12 @@ def parse_posts(spark: SparkSession, root: str, out_dir: str | None = None) -> D
         F.try_variant_get("payload", "$.text", "string").alias("text"),
         F.try_variant_get("payload", "$.lang", "string").alias("lang"),
     )
-    distinct_messages(checked).write.parquet(f"{out}/checked")
-    staged = spark.read.parquet(f"{out}/checked")
+    staged = materialize(distinct_messages(checked))
     append_table(staged.where(F.col("reason").isNotNull()).select("message_id", "publish_ts", "value", "reason"),
                  f"{out}/quarantine")
     posts = staged.where(F.col("reason").isNull()).select("message_id", "publish_ts", "text", "lang")
     append_table(posts, f"{out}/posts")
-    return spark.read.parquet(f"{out}/posts")
+    return posts
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -61,8 +60,9 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_messages(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One row per message_id with all its columns, written to a table."""
     path = f"{out_dir or work_path(spark, 'dedupe_messages')}/messages"
-    append_table(distinct_messages(common.feed(spark, root)), path)
-    return spark.read.parquet(path)
+    rows = materialize(distinct_messages(common.feed(spark, root)))
+    append_table(rows, path)
+    return rows
 
 
 def post_event_times(spark: SparkSession, root: str, label: str = "ts_ms") -> DataFrame:
@@ -104,9 +104,8 @@ def payload_key_profile(spark: SparkSession, root: str) -> DataFrame:
     for the keys of a top-level ``user`` object.
     """
     msgs = distinct_messages(common.feed(spark, root).select("message_id", "value"))
-    with P.duplicate_keys_allowed(spark):
-        parsed = msgs.select(P.single_value(P.wrapped_parse(F.col("value"))).alias("v"),
-                             P.is_object_text(F.col("value")).alias("is_object"))
+    P.allow_duplicate_keys(spark)
+    parsed = msgs.select(P.parse_value(F.col("value")).alias("v"), P.is_object_text(F.col("value")).alias("is_object"))
     objects = parsed.where(F.col("v").isNotNull() & F.col("is_object"))
     as_map = "map<string,variant>"
     top = objects.select(F.explode(F.try_variant_get("v", "$", as_map)).alias("key", "val"))
@@ -170,11 +169,11 @@ def link_domain_trends(spark: SparkSession, root: str) -> DataFrame:
     return _window_counts(hosts, "host")
 
 
-def mentions(posts: DataFrame) -> DataFrame:
-    """One row per @mention in each post: message_id, handle (lower-cased)."""
+def mentions(posts: DataFrame, *keep: str) -> DataFrame:
+    """One row per @mention in each post: message_id, handle (lower-cased) and the columns ``keep``."""
     return posts.select(
-        "message_id", F.explode(F.regexp_extract_all("text", F.lit(MENTION), 1)).alias("handle")
-    ).select("message_id", F.lower("handle").alias("handle"))
+        "message_id", *keep, F.explode(F.regexp_extract_all("text", F.lit(MENTION), 1)).alias("handle")
+    ).withColumn("handle", F.lower("handle"))
 
 
 def top_mentioned_accounts(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -197,7 +196,7 @@ def post_sources(spark: SparkSession, root: str) -> DataFrame:
     """Posts per posting client (from the payload's source link) and their share."""
     posts = common.posts(spark, root, extra={"source": payload_field("string", "$.source")})
     client = F.regexp_extract(F.col("source"), SOURCE_CLIENT, 1)
-    has_shape = F.coalesce(F.col("source").rlike(r">(.*?)</a>"), F.lit(False))
+    has_shape = F.coalesce(F.col("source").rlike(SOURCE_CLIENT), F.lit(False))
     counts = posts.select(F.when(has_shape, client).otherwise(F.lit("(unknown)")).alias("client")).groupBy(
         "client"
     ).agg(F.count(F.lit(1)).alias("posts"))
@@ -222,8 +221,7 @@ def publish_post_texts(spark: SparkSession, root: str, label: str = "ts_ms",
     msgs = text_messages(common.posts(spark, root).select("message_id", "publish_ts", "text"), "text",
                          label=label, ts_col="publish_ts").select("message_id", "value", "attributes")
     location = topic_dir or f"{work_path(spark, 'publish_post_texts')}/topic"
-    msgs.write.parquet(f"{location}_staged")
-    staged = spark.read.parquet(f"{location}_staged")
+    staged = materialize(msgs)
     publish_messages(staged, location)
     return staged
 
@@ -246,7 +244,9 @@ def author_activity_per_window(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("posts"))
         .select(F.col("w.start").alias("window_start"), "author_id", "posts")
     )
-    return counts.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("window_start")))
+    totals = counts.groupBy("window_start").agg(F.sum("posts").alias("all_posts"))
+    return counts.join(totals, "window_start").select("window_start", "author_id", "posts",
+                                                      (F.col("posts") / F.col("all_posts")).alias("share"))
 
 
 def approx_distinct_authors_per_window(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
@@ -275,20 +275,24 @@ def top_authors(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 def author_sessions(spark: SparkSession, root: str, gap: str = "5 minutes") -> DataFrame:
     """Activity sessions per author: a new one starts after a quiet gap of at least ``gap``.
 
-    Rows are ordered per author by a window function; a session id is the
-    running count of session starts.  An author's rows are one partition
-    of the window, which Spark sorts with spilling.
+    Posts are first grouped into sessions within each hour, so no task sorts
+    all posts of a busy author; sessions that meet across the hour are then
+    joined, which takes one row per session and hour.
     """
-    posts = author_posts(spark, root).select("author_id", "message_id", "publish_ts")
-    w = Window.partitionBy("author_id").orderBy("publish_ts", "message_id")
-    prev = F.lag("publish_ts").over(w)
-    starts = posts.withColumn(
-        "start", F.when(prev.isNull() | (F.col("publish_ts") >= prev + F.expr(f"INTERVAL {gap}")), 1).otherwise(0)
-    ).withColumn("session", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return starts.groupBy("author_id", "session").agg(
-        F.min("publish_ts").alias("session_start"), F.max("publish_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("posts"),
-    ).select("author_id", "session_start", "session_end", "posts")
+    posts = author_posts(spark, root).select(
+        "author_id", F.date_trunc("hour", "publish_ts").alias("hour"), F.col("publish_ts").alias("first"),
+        F.col("publish_ts").alias("last"), F.lit(1).alias("posts"))
+
+    def joined(rows: DataFrame, *keys: str) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy("first", "last")
+        quiet = F.col("first") >= F.lag("last").over(w) + F.expr(f"INTERVAL {gap}")
+        numbered = rows.withColumn("start", F.coalesce(quiet, F.lit(False)).cast("int")).withColumn(
+            "session", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        return numbered.groupBy(*keys, "session").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("posts").alias("posts"))
+
+    return joined(joined(posts, "author_id", "hour"), "author_id").select(
+        "author_id", F.col("first").alias("session_start"), F.col("last").alias("session_end"), "posts")
 
 
 def profile_rows(posts: DataFrame) -> DataFrame:
@@ -335,12 +339,8 @@ def latest_author_profiles(spark: SparkSession, root: str, table_path: str | Non
 def post_sentiment(spark: SparkSession, root: str, posts: DataFrame | None = None) -> DataFrame:
     """Posts with their polarity score (0 without lexicon hits)."""
     posts = posts if posts is not None else common.posts(spark, root)
-    hits = sentiment_hits(posts, common.sentiment_lexicon(spark, root)).groupBy("message_id").agg(
-        polarity(F.col("weight")).alias("sentiment")
-    )
-    return posts.join(hits, "message_id", "left").withColumn(
-        "sentiment", F.coalesce("sentiment", F.lit(0.0).cast("float"))
-    )
+    keep = [c for c in posts.columns if c not in ("message_id", "text")]
+    return score_sentiment(posts, common.sentiment_lexicon(spark, root), keep=keep)
 
 
 def sentiment_per_window(spark: SparkSession, root: str) -> DataFrame:

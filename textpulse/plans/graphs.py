@@ -24,7 +24,7 @@ def mention_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataF
     posts = common.posts(spark, root, extra={"source": payload_field("string", "$.user.screen_name")}).where(
         F.col("source").isNotNull()
     ).withColumn("source", F.lower("source"))
-    edges = mentions(posts.select("message_id", "text")).join(posts.select("message_id", "source"), "message_id")
+    edges = mentions(posts, "source")
     edges = edges.where(F.col("source") != F.col("handle")).groupBy(
         F.col("source").alias("src"), F.col("handle").alias("dst")
     ).agg(F.count(F.lit(1)).cast("double").alias("weight"))

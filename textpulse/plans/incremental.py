@@ -17,17 +17,16 @@ from pyspark.sql import functions as F
 
 from textpulse.operators.words import count_words
 from textpulse.plans import common
-from textpulse.sources.tables import work_path
+from textpulse.plans.wordcount import input_lines
+from textpulse.sources.tables import materialize, read_if_exists, work_path
 from textpulse.sources.topics import publish_messages, text_messages
 
 LEDGER_SCHEMA = "kind string, word string, count bigint, path string, run string"
 
 
 def _ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-    except Exception:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+    found = read_if_exists(spark, ledger_path, LEDGER_SCHEMA)
+    return found if found is not None else spark.createDataFrame([], LEDGER_SCHEMA)
 
 
 def counted_paths(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -59,29 +58,26 @@ def running_word_counts(spark: SparkSession, ledger_path: str) -> DataFrame:
 
 
 def word_count_upsert(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
-    """Merge the text files of ``root`` into a running word-count table and return it.
-
-    The job runs twice on purpose: the second run finds every path counted
-    and adds nothing, which is the behaviour a scheduled re-run relies on.
-    """
+    """Merge the text files of ``root`` into a running word-count table and return it; files counted before add nothing."""
     ledger = ledger_path or f"{work_path(spark, 'word_count_upsert')}/ledger"
     lines = common.text_lines(spark, root).select("path", "line")
     upsert_word_counts(lines, ledger)
-    upsert_word_counts(lines, ledger)
     return running_word_counts(spark, ledger)
 
 
 def files_to_topic(spark: SparkSession, root: str, topic_dir: str | None = None,
-                   label: str | None = None, ts_col: str | None = None) -> DataFrame:
+                   label: str | None = None, ts_col: str | None = None, files: str | None = None) -> DataFrame:
     """Publish every non-empty line of the text files as one message; return what was published.
 
     Lines of spaces or tabs are published; only zero-length lines are
-    skipped.  With ``label`` and an event-time column ``ts_col`` the
+    skipped.  ``files`` is a path or glob of text files, instead of the table
+    of lines in ``root``.  With ``label`` and an event-time column ``ts_col`` the
     attributes carry the event time in epoch milliseconds; plain text lines
     have no event time, so by default attributes are empty.
     """
     location = topic_dir or f"{work_path(spark, 'files_to_topic')}/topic"
-    lines = common.text_lines(spark, root)
+    lines = input_lines(spark, root, files)
     msgs = text_messages(lines.select("line", *([ts_col] if ts_col else [])), "line", label=label, ts_col=ts_col)
-    publish_messages(msgs.select("value", "attributes"), location)
-    return spark.read.parquet(location)
+    published = materialize(msgs.select("value", "attributes"))
+    publish_messages(published, location)
+    return published

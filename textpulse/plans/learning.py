@@ -84,7 +84,7 @@ def language_identifier(spark: SparkSession, root: str, model_dir: str | None =
     texts = distinct_messages(checked.select(
         "message_id",
         F.coalesce(F.try_variant_get("payload", "$.text", "string"),
-                   F.try_variant_get(P.single_value(P.wrapped_parse(F.col("value"))), "$.text", "string")).alias("text"),
+                   F.try_variant_get(P.parse_value(F.col("value")), "$.text", "string")).alias("text"),
         F.try_variant_get(v, "$.lang", "string").alias("lang"),
     )).where(F.col("text").isNotNull())
     usable = F.col("lang").isNotNull() & (F.length("lang") > 0) & (F.col("lang") != "und")

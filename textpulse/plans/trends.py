@@ -20,7 +20,7 @@ from textpulse.operators.windows import TREND_WINDOW, local_wall_clock
 from textpulse.plans import common
 from textpulse.sources.schemas import ADJ_TABLE, NOUN_TABLE
 from textpulse.sources.tables import append_table, check_schema, checked_append as append_checked
-from textpulse.sources.tables import existing_schema, work_path
+from textpulse.sources.tables import existing_schema, materialize, work_path
 
 # created_at text such as "Mon Mar 04 00:03:18 +0000 2024", read after the weekday.
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
@@ -74,12 +74,6 @@ def term_trend_rows(spark: SparkSession, root: str) -> DataFrame:
     return dated(term_counts(common.posts(spark, root), common.tag_lexicon(spark, root)))
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back (cuts lineage, one computation)."""
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def term_trends(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Flagship job: count trend terms, append to the noun and adj tables, return all rows.
 
@@ -87,7 +81,7 @@ def term_trends(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     tables are filled from the staged rows.
     """
     out = out_dir or work_path(spark, "term_trends")
-    rows = materialize(term_trend_rows(spark, root), f"{out}/staged")
+    rows = materialize(term_trend_rows(spark, root))
     write_trend_tables(rows, f"{out}/noun", f"{out}/adj")
     return rows
 
@@ -98,20 +92,21 @@ def noun_trend_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def noun_trends(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Noun branch alone, appended to a noun table (created when missing)."""
+    """Noun branch alone, appended to a noun table (created when missing); returns this run's rows."""
     path = f"{out_dir or work_path(spark, 'noun_trends')}/noun"
     check_schema(NOUN_TABLE, existing_schema(spark, None, path), "noun table")
-    append_table(noun_trend_rows(spark, root), path)
-    return spark.read.parquet(path)
+    rows = materialize(noun_trend_rows(spark, root))
+    append_table(rows, path)
+    return rows
 
 
 def adjective_trends(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Adjective branch alone, appended to an adj table (created when missing)."""
+    """Adjective branch alone, appended to an adj table (created when missing); returns this run's rows."""
     path = f"{out_dir or work_path(spark, 'adjective_trends')}/adj"
-    rows = trend_table_rows(term_trend_rows(spark, root).where(F.col("tag") == "ADJ"), "ADJ")
     check_schema(ADJ_TABLE, existing_schema(spark, None, path), "adj table")
+    rows = materialize(trend_table_rows(term_trend_rows(spark, root).where(F.col("tag") == "ADJ"), "ADJ"))
     append_table(rows, path)
-    return spark.read.parquet(path)
+    return rows
 
 
 def checked_append(spark: SparkSession, root: str, table: str = "trends.noun",

@@ -20,7 +20,8 @@ from textpulse.operators.words import (
 from textpulse.operators.windows import WORD_WINDOW
 from textpulse.plans import common
 from textpulse.sources.schemas import WINDOWED_WORDS_TABLE
-from textpulse.sources.tables import check_schema, existing_schema, work_path, write_text_shards
+from textpulse.sources.tables import append_table, check_schema, existing_schema, materialize, work_path, write_text_shards
+from textpulse.sources.topics import read_text_lines
 
 
 def word_count_rows(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -30,35 +31,41 @@ def word_count_rows(lines: DataFrame, observation: Observation | None = None) ->
     return format_counts(count_words(lines))
 
 
+def input_lines(spark: SparkSession, root: str, files: str | None) -> DataFrame:
+    """Lines of the text files at a path or glob, or of the table of lines in ``root``."""
+    return read_text_lines(spark, files) if files else common.text_lines(spark, root)
+
+
 def word_count(spark: SparkSession, root: str, out_dir: str | None = None,
-               observation: Observation | None = None) -> DataFrame:
-    """Count every word of the text files and write ``word: count`` lines as text shards.
+               observation: Observation | None = None, files: str | None = None) -> DataFrame:
+    """Count every word of the text files and add ``word: count`` lines to a folder of text shards.
 
-    The counts are written once as text (any order, any shard count) and
-    returned from a staged copy, so the job computes them once.
+    ``files`` is a path or glob of text files, instead of the table of lines
+    in ``root``.  The counts are computed once and returned; ``observation``
+    reports emptyLines.
     """
     out = out_dir or work_path(spark, "word_count")
     obs = observation or Observation("word_count")
-    rows = word_count_rows(common.text_lines(spark, root), obs)
-    rows.write.parquet(f"{out}/counts")
-    staged = spark.read.parquet(f"{out}/counts")
+    staged = materialize(word_count_rows(input_lines(spark, root, files), obs))
     write_text_shards(staged, f"{out}/text")
     return staged
 
 
 def checked_word_count(spark: SparkSession, root: str, expected: DataFrame | None = None,
-                       pattern: str = DEFAULT_FILTER, observation: Observation | None = None) -> DataFrame:
+                       pattern: str = DEFAULT_FILTER, observation: Observation | None = None,
+                       match_observation: Observation | None = None, files: str | None = None) -> DataFrame:
     """Counts of words fully matching ``pattern``, with metrics and a check against ``expected``.
 
-    Metrics: emptyLines, matchedWords, unmatchedWords (over distinct words).
+    ``observation`` reports emptyLines, ``match_observation`` matchedWords and
+    unmatchedWords (over distinct words).  The words are counted once.
     When ``expected`` is given the job fails, naming differing rows, unless
     the kept rows equal it as multisets.
     """
     lines_obs = observation or Observation("checked_word_count")
-    lines = with_blank_line_metric(common.text_lines(spark, root), lines_obs)
+    lines = with_blank_line_metric(input_lines(spark, root, files), lines_obs)
     counts = count_words(lines)
-    match_obs = Observation("checked_word_count_matches")
-    kept = filter_full_match(with_match_metrics(counts, match_obs, pattern), pattern)
+    match_obs = match_observation or Observation("checked_word_count_matches")
+    kept = materialize(filter_full_match(with_match_metrics(counts, match_obs, pattern), pattern))
     if expected is not None:
         assert_same_rows(kept, expected)
     return kept
@@ -114,13 +121,14 @@ def windowed_word_rows(messages: DataFrame, size: str = WORD_WINDOW,
 
 def windowed_word_count(spark: SparkSession, root: str, minutes: int = 1, path: str | None = None,
                         observation: Observation | None = None) -> DataFrame:
-    """Word counts per window of the message topic, appended to a schema-checked table."""
+    """Word counts per window of the message topic, appended to a schema-checked table; returns this run's rows."""
     location = path or f"{work_path(spark, 'windowed_word_count')}/words"
     check_schema(WINDOWED_WORDS_TABLE, existing_schema(spark, None, location), "windowed word table")
     rows = windowed_word_rows(common.feed(spark, root), f"{minutes} minutes",
                               observation or Observation("windowed_word_count"))
-    rows.write.mode("append").parquet(location)
-    return spark.read.parquet(location)
+    rows = materialize(rows)
+    append_table(rows, location)
+    return rows
 
 
 # DuckDB statements over tables registered under their own names; each states

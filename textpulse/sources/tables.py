@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,16 +61,29 @@ def schema_signature(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is none; any other failure is raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def existing_schema(spark: SparkSession, table: str | None = None, path: str | None = None) -> StructType | None:
     """Schema of a catalog table or a Parquet path, or None when it does not exist."""
     if table is not None and spark.catalog.tableExists(table):
         return spark.table(table).schema
-    if path is not None:
-        try:
-            return spark.read.parquet(path).schema
-        except Exception:
-            return None
-    return None
+    found = read_if_exists(spark, path) if path is not None else None
+    return found.schema if found is not None else None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared folder and read it back (one computation, no lineage)."""
+    path = work_path(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def check_schema(expected: StructType, found: StructType | None, what: str) -> None:
@@ -114,11 +128,8 @@ def checked_append(df: DataFrame, table: str, path: str) -> DataFrame:
 
 
 def write_text_shards(df: DataFrame, path: str, column: str = "value", shards: int | None = None) -> None:
-    """Write one line per row of ``column`` as text files (unsorted shards) to a new folder.
-
-    An existing folder is never replaced: the write fails instead.
-    """
+    """Write one line per row of ``column`` as text files (unsorted shards); a folder's files of earlier runs stay."""
     out = df.select(F.col(column).cast("string"))
     if shards is not None:
         out = out.repartition(shards)
-    out.write.text(path)
+    out.write.mode("append").text(path)
