@@ -56,6 +56,8 @@ def test_filtered_count_metrics_and_check(spark):
 ORACLES = {
     "word_count": (wordcount.word_count, wordcount.WORD_COUNT_SQL),
     "word_count_per_file": (wordcount.word_count_per_file, wordcount.WORD_COUNT_PER_FILE_SQL),
+    "windowed_word_count_files": (wordcount.windowed_word_count_files, wordcount.WINDOWED_WORD_COUNT_FILES_SQL),
+    "tf_idf_per_file": (wordcount.tf_idf_per_file, wordcount.TF_IDF_PER_FILE_SQL),
     "line_stats_per_file": (wordcount.line_stats_per_file, wordcount.LINE_STATS_PER_FILE_SQL),
     "clean_tag_lexicon": (analysis.clean_tag_lexicon, analysis.CLEAN_TAG_LEXICON_SQL),
     "clean_sentiment_lexicon": (analysis.clean_sentiment_lexicon, analysis.CLEAN_SENTIMENT_LEXICON_SQL),

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textpulse.operators.graph import pagerank, tree_roots
-from textpulse.operators.language import tag_tokens
-from textpulse.operators.posts import payload_field
+from textpulse.operators.language import entity_mentions, tag_tokens
+from textpulse.operators.posts import parse_posts, payload_field
 from textpulse.plans import common
 from textpulse.plans.feed import mentions
 from textpulse.plans.trends import trend_terms
+from textpulse.sources.tables import load_messages, materialize
 
 
 def mention_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
@@ -52,6 +53,20 @@ def keyword_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataF
     return pagerank(edges, nodes, damping).select(F.col("node").alias("term"), "score")
 
 
+def entity_cooccurrence_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
+    """PageRank of entities over the graph of names mentioned in one post of ``event_feed``: name, score.
+
+    An edge weighs as many posts as mention both names; names that are never
+    mentioned with another are nodes too.
+    """
+    posts = parse_posts(load_messages(spark, root, "event_feed"))
+    named = entity_mentions(posts, common.gazetteer(spark, root)).select("message_id", "name").distinct()
+    names = materialize(named.groupBy("message_id").agg(F.collect_set("name").alias("names")))
+    pairs = names.select(F.explode("names").alias("src"), "names").select("src", F.explode("names").alias("dst"))
+    edges = pairs.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count("src").cast("double").alias("weight"))
+    return pagerank(edges, names.select(F.explode("names").alias("node")), damping).select(F.col("node").alias("name"), "score")
+
+
 def reply_threads(spark: SparkSession, root: str) -> DataFrame:
     """Thread root and depth of every post, following in_reply_to_status_id links.
 

@@ -20,7 +20,7 @@ from textpulse.operators.words import (
 from textpulse.operators.windows import WORD_WINDOW
 from textpulse.plans import common
 from textpulse.sources.schemas import WINDOWED_WORDS_TABLE
-from textpulse.sources.tables import append_table, check_schema, existing_schema, materialize, work_path, write_text_shards
+from textpulse.sources.tables import append_table, check_schema, existing_schema, load_table, materialize, work_path, write_text_shards
 from textpulse.sources.topics import read_text_lines
 
 
@@ -111,10 +111,14 @@ def windowed_word_rows(messages: DataFrame, size: str = WORD_WINDOW,
     msgs = distinct_messages(messages.select("message_id", "publish_ts", "value"))
     if observation is not None:
         msgs = with_blank_line_metric(msgs, observation, line_col="value")
-    words = extract_words(msgs, "value", keep=["publish_ts"])
+    return count_per_window(extract_words(msgs, "value", keep=["publish_ts"]), "publish_ts", size)
+
+
+def count_per_window(words: DataFrame, time: str, size: str) -> DataFrame:
+    """word, count and window_timestamp (the word's earliest time in the window) per tumbling window and word."""
     return (
-        words.groupBy(F.window("publish_ts", size).alias("w"), "word")
-        .agg(F.count(F.lit(1)).alias("count"), F.min("publish_ts").alias("window_timestamp"))
+        words.groupBy(F.window(time, size).alias("w"), "word")
+        .agg(F.count(F.lit(1)).alias("count"), F.min(time).alias("window_timestamp"))
         .select("word", "count", "window_timestamp")
     )
 
@@ -131,6 +135,40 @@ def windowed_word_count(spark: SparkSession, root: str, minutes: int = 1, path:
     return rows
 
 
+def windowed_word_count_files(spark: SparkSession, root: str, minutes: int = 1, path: str | None = None,
+                              observation: Observation | None = None, files: str | None = None) -> DataFrame:
+    """Word counts per window of each line's own time, appended to a schema-checked table; returns this run's rows.
+
+    Lines come from the ``transcript_lines`` table, or with ``files`` (a path
+    or glob) from text files, whose lines all have their file's time.
+    """
+    location = path or f"{work_path(spark, 'windowed_word_count_files')}/words"
+    check_schema(WINDOWED_WORDS_TABLE, existing_schema(spark, None, location), "windowed word table")
+    if files:
+        lines = spark.read.text(files).select(
+            F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("spoken_ts"))
+    else:
+        lines = load_table(spark, root, "transcript_lines").select("line", "spoken_ts")
+    lines = with_blank_line_metric(lines, observation or Observation("windowed_word_count_files"))
+    rows = materialize(count_per_window(extract_words(lines, keep=["spoken_ts"]), "spoken_ts", f"{minutes} minutes"))
+    append_table(rows, location)
+    return rows
+
+
+def tf_idf_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """path, word, count and score: the word's share of its file times log(files / files that hold it).
+
+    Only files with a word count.  Totals are sums over (path, word) counts,
+    which are computed once.
+    """
+    counts = materialize(word_count_per_file(spark, root))
+    per_file = counts.groupBy("path").agg(F.sum("count").alias("words"))
+    per_word = counts.groupBy("word").agg(F.count("path").alias("holding"))
+    files = per_file.select(F.count("path")).scalar()
+    return counts.join(per_file, "path").join(per_word, "word").select(
+        "path", "word", "count", (F.col("count") / F.col("words") * F.log(files / F.col("holding"))).alias("score"))
+
+
 # DuckDB statements over tables registered under their own names; each states
 # what the query of the same name returns.
 WORD_COUNT_SQL = """
@@ -139,6 +177,22 @@ FROM (SELECT unnest(regexp_extract_all(line, '[A-Za-z'']+')) AS word FROM text_l
 GROUP BY word
 """
 
+WINDOWED_WORD_COUNT_FILES_SQL = """
+SELECT word, count(*) AS count, min(spoken_ts) AS window_timestamp
+FROM (SELECT spoken_ts, unnest(regexp_extract_all(line, '[A-Za-z'']+')) AS word FROM transcript_lines)
+GROUP BY date_trunc('minute', spoken_ts), word
+"""
+
+TF_IDF_PER_FILE_SQL = """
+WITH counts AS (
+  SELECT path, word, count(*) AS count
+  FROM (SELECT path, unnest(regexp_extract_all(line, '[A-Za-z'']+')) AS word FROM text_lines) GROUP BY path, word
+)
+SELECT path, word, count, count / sum(count) OVER (PARTITION BY path)
+       * ln((SELECT count(DISTINCT path) FROM counts) / count(*) OVER (PARTITION BY word)) AS score
+FROM counts
+"""
+
 WORD_COUNT_PER_FILE_SQL = """
 SELECT path, word, count(*) AS count
 FROM (SELECT path, unnest(regexp_extract_all(line, '[A-Za-z'']+')) AS word FROM text_lines)
