@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 TOUCHING = regex.compile(r"\s\s")
 # Bounds of the memory of one Python worker: words kept with their ids, and characters encoded by one trie walk.
-MAX_CACHED_WORDS = 1_200_000
+MAX_CACHED_WORDS = 500_000
 WALK_CHARS = 4_000_000
+SLICE_ROWS = 1000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -62,7 +63,7 @@ class TrieBpe:
         # Ids of the words met so far; no word that the pattern splits off equals a special token's string.
         self.cache = {word: i.to_bytes(4, "little") for word, i in self.special.items()}
         self.spaced: dict[str, bytes] = {}  # ids of what stood after a space, up to the next
-        self.follows = lru_cache(maxsize=500_000)(self._follows)
+        self.follows = lru_cache(maxsize=250_000)(self._follows)
         self.first_pieces = lru_cache(maxsize=None)(lambda token: self._grown(token, 0))
         self.last_pieces = lru_cache(maxsize=None)(lambda token: self._grown(token, 1))
         self._special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
@@ -212,7 +213,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", keep_ids:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = _codec(name)
-        for rows in batches:
+        # Slices keep few ids in memory beside the batch.
+        for rows in (batch.iloc[at:at + SLICE_ROWS].copy() for batch in batches for at in range(0, len(batch), SLICE_ROWS)):
             ids = codec.encode(["" if t is None else t for t in rows[text]])
             rows["n_tokens"] = [len(x) // 4 for x in ids]
             if keep_ids:
