@@ -86,7 +86,7 @@ def test_queries_equal_duckdb_statements(spark, data_dir, folder, name):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["text_lines", "tag_lexicon", "sentiment_lexicon", "gazetteer", "feed_messages"]:
+    for t in ["text_lines", "transcript_lines", "tag_lexicon", "sentiment_lexicon", "gazetteer", "feed_messages"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
     fn, sql = ORACLES[name]
     got = sorted(tuple(_norm(x) for x in r) for r in fn(spark, root).collect())
