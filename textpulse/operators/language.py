@@ -171,6 +171,43 @@ def entity_mentions(posts: DataFrame, gazetteer: DataFrame, id_col: str = "messa
     )
 
 
+def mention_sentiment(posts: DataFrame, gazetteer: DataFrame, sentiment_lexicon: DataFrame, reach: int = 5,
+                      id_col: str = "message_id", text_col: str = "text") -> DataFrame:
+    """Polarity around each gazetteer mention: id, begin_offset, name, sentiment (double).
+
+    A mention's context is the last ``reach`` tokens that end before it and the
+    first ``reach`` that start after it.  Tokens and mentions are lined up by
+    offset, where running counts give each mention its neighbours' positions,
+    so no mention is compared with all tokens of a long text.
+    """
+    found = entity_mentions(posts, gazetteer, id_col, text_col).select(id_col, "begin_offset", "name")
+    tokens = explode_matches(posts.join(found.select(id_col), id_col, "left_semi"), id_col, text_col, TOKEN)
+    # At one offset, tokens that end come first, then mentions, then tokens that begin.
+    end_of_token = F.col("begin_offset") + utf16_length(F.col("token"))
+    end_of_name = F.col("begin_offset") + utf16_length(F.col("name"))
+    no_mention = F.lit(None).cast("struct<begin_offset:int,name:string>")
+    marks = tokens.select(id_col, no_mention.alias("mention"), F.explode(F.array(
+        F.struct(end_of_token.alias("at"), F.lit(0).alias("order")),
+        F.struct(F.col("begin_offset").alias("at"), F.lit(2).alias("order")))).alias("mark")).unionByName(
+        found.select(id_col, F.struct("begin_offset", "name").alias("mention"), F.explode(F.array(
+            F.struct(F.col("begin_offset").alias("at"), F.lit(1).alias("order")),
+            F.struct(end_of_name.alias("at"), F.lit(1).alias("order")))).alias("mark")))
+    line = Window.partitionBy(id_col).orderBy("mark").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    places = marks.select(id_col, "mention", F.count_if(F.col("mark.order") == 0).over(line).alias("ended"),
+                          F.count_if(F.col("mark.order") == 2).over(line).alias("begun")).where(F.col("mention").isNotNull())
+    # Both counts grow along the line: the smaller ones belong to the mention's start, the larger ones to its end.
+    sides = places.groupBy(id_col, "mention").agg(F.min("ended").alias("before"), F.max("begun").alias("after"))
+    near = sides.select(id_col, "mention", F.explode(F.concat(
+        F.sequence(F.col("before") - reach, F.col("before") - 1),
+        F.sequence(F.col("after"), F.col("after") + reach - 1))).alias("pos"))
+    weights = tokens.join(sentiment_lexicon.select("term", "weight"), F.lower("token") == F.col("term")).select(
+        id_col, "pos", F.col("weight").cast("double").alias("weight"))
+    total = F.sum("weight")
+    return near.join(weights, [id_col, "pos"], "left").groupBy(id_col, "mention").agg(
+        F.when(F.abs(total) > 1e-9, total / F.sum(F.abs("weight"))).otherwise(0.0).alias("sentiment")).select(
+        id_col, "mention.begin_offset", "mention.name", "sentiment")
+
+
 def tagged_lists() -> list[Column]:
     """Aggregates over tagged tokens: ``nouns`` and ``adjs`` in text order, duplicates and case kept."""
     def listed(tag: str) -> Column:

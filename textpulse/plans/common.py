@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textpulse.operators import lexicons
 from textpulse.operators.posts import parse_posts
@@ -27,15 +28,23 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(parts, *keys) if keys else df.repartition(parts)
 
 
-def feed(spark: SparkSession, root: str) -> DataFrame:
-    """The raw message feed of ``root`` (spread by message_id when stored in few splits)."""
+def feed(spark: SparkSession, root: str, table: str = "feed_messages") -> DataFrame:
+    """A raw message feed of ``root`` (spread by message_id when stored in few splits)."""
     use_utc(spark)
-    return spread(load_messages(spark, root, "feed_messages"), "message_id")
+    return spread(load_messages(spark, root, table), "message_id")
 
 
-def posts(spark: SparkSession, root: str, extra: Mapping[str, Column] | None = None) -> DataFrame:
-    """Valid posts of the feed, one per message_id (see :func:`parse_posts`)."""
-    return parse_posts(feed(spark, root), extra)
+def posts(spark: SparkSession, root: str, extra: Mapping[str, Column] | None = None,
+          table: str = "feed_messages") -> DataFrame:
+    """Valid posts of a feed, one per message_id (see :func:`parse_posts`)."""
+    return parse_posts(feed(spark, root, table), extra)
+
+
+def unordered_pairs(items: Column) -> Column:
+    """All unordered pairs (a < b) of a sorted distinct array column, as structs (a, b)."""
+    return F.flatten(F.transform(
+        items, lambda x, i: F.transform(F.slice(items, i + 2, F.size(items)), lambda y: F.struct(x.alias("a"), y.alias("b")))
+    ))
 
 
 def tag_lexicon(spark: SparkSession, root: str) -> DataFrame:

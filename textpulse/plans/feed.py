@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textpulse.functions import payload as P
 from textpulse.functions.patterns import EMOJI, HASHTAG, LINK_HOST, MENTION, SOURCE_CLIENT, TOKEN
-from textpulse.operators.language import entity_mentions, score_sentiment, tag_tokens
+from textpulse.operators.language import entity_mentions, mention_sentiment, score_sentiment, tag_tokens
 from textpulse.operators.posts import (
     author_id,
     distinct_messages,
@@ -366,19 +366,12 @@ def author_sentiment(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------- hashtags, entities
 
 
-def _unordered_pairs(items):
-    """All unordered pairs (a < b) of a sorted distinct array column, as structs (a, b)."""
-    return F.flatten(F.transform(
-        items, lambda x, i: F.transform(F.slice(items, i + 2, F.size(items)), lambda y: F.struct(x.alias("a"), y.alias("b")))
-    ))
-
-
 def hashtag_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Posts holding both hashtags, per unordered pair of distinct hashtags."""
     tags = common.posts(spark, root).select(
         F.array_sort(F.array_distinct(F.regexp_extract_all("text", F.lit(HASHTAG), 0))).alias("tags")
     ).where(F.size("tags") >= 2)
-    pairs = tags.select(F.explode(_unordered_pairs(F.col("tags"))).alias("p"))
+    pairs = tags.select(F.explode(common.unordered_pairs(F.col("tags"))).alias("p"))
     return pairs.groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b")).agg(
         F.count(F.lit(1)).alias("posts")
     )
@@ -405,12 +398,21 @@ def entity_pairs(spark: SparkSession, root: str) -> DataFrame:
     names = found.groupBy("message_id").agg(F.array_sort(F.collect_set("name")).alias("names")).where(
         F.size("names") >= 2
     )
-    pairs = names.select(F.explode(_unordered_pairs(F.col("names"))).alias("p"))
+    pairs = names.select(F.explode(common.unordered_pairs(F.col("names"))).alias("p"))
     return pairs.groupBy(F.col("p.a").alias("name_a"), F.col("p.b").alias("name_b")).agg(
         F.count(F.lit(1)).alias("posts")
     )
 
 
+def entity_sentiment(spark: SparkSession, root: str, reach: int = 5) -> DataFrame:
+    """Polarity toward each entity of the event feed, from the ``reach`` tokens on either side of its mentions."""
+    posts = materialize(common.posts(spark, root, table="event_feed").select("message_id", "text"))
+    found = mention_sentiment(posts, common.gazetteer(spark, root), common.sentiment_lexicon(spark, root), reach)
+    return found.groupBy("name").agg(
+        F.count(F.lit(1)).alias("mentions"), F.avg("sentiment").alias("mean_sentiment"),
+        F.count_if(F.col("sentiment") > 0).alias("positive"), F.count_if(F.col("sentiment") < 0).alias("negative"))
+
+
 def tag_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Tokens per (lang, tag) and their share of the language's tokens."""
     tokens = tag_tokens(common.posts(spark, root), common.tag_lexicon(spark, root), with_offsets=False,

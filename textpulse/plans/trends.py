@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textpulse.operators.graph import connected_components
 from textpulse.operators.language import is_clean_noun, tag_tokens
 from textpulse.operators.posts import payload_field
 from textpulse.operators.windows import TREND_WINDOW, local_wall_clock
@@ -145,18 +146,59 @@ def top_nouns_per_window(spark: SparkSession, root: str, k: int = 10) -> DataFra
                          "noun", "count")
 
 
-def rising_terms(spark: SparkSession, root: str, min_count: int = 5, factor: float = 3) -> DataFrame:
-    """Nouns whose window count is at least min_count and factor times the previous window's."""
-    counts = noun_counts(spark, root)
+def rising_nouns(counts: DataFrame, min_count: int, factor: float) -> DataFrame:
+    """Rows of 30-second noun counts that reach min_count and factor times the window before; adds previous_count."""
     previous = counts.select(
         (F.col("window_start") + F.expr("INTERVAL 30 SECONDS")).alias("window_start"), "noun",
-        F.col("count").alias("previous_count"),
+        F.col("count").alias("previous"),
     )
     joined = counts.where(F.col("count") >= min_count).join(previous, ["window_start", "noun"], "left")
-    prev = F.coalesce(F.col("previous_count"), F.lit(0)).cast("bigint")
-    return joined.where(F.col("count") >= F.lit(factor) * prev).select(
-        local_wall_clock(F.col("window_start")).alias("date"), "noun", "count", prev.alias("previous_count")
-    )
+    rows = joined.withColumn("previous_count", F.coalesce("previous", F.lit(0)).cast("bigint")).drop("previous")
+    return rows.where(F.col("count") >= F.lit(factor) * F.col("previous_count"))
+
+
+def rising_terms(spark: SparkSession, root: str, min_count: int = 5, factor: float = 3) -> DataFrame:
+    """Nouns whose window count is at least min_count and factor times the previous window's."""
+    return rising_nouns(noun_counts(spark, root), min_count, factor).select(
+        local_wall_clock(F.col("window_start")).alias("date"), "noun", "count", "previous_count")
+
+
+def trending_topics(spark: SparkSession, root: str, min_count: int = 5, factor: float = 3, overlap: float = 0.5) -> DataFrame:
+    """Rising nouns of the event feed that share their posts, as one topic: date, topic, nouns, posts.
+
+    Two nouns belong together when the posts holding both are at least
+    ``overlap`` of those holding either.  Nouns held by exactly the same posts
+    are compared as one, so a long post full of rising words adds few pairs.
+    """
+    posts = common.posts(spark, root, table="event_feed")
+    tokens = tag_tokens(posts, common.tag_lexicon(spark, root), with_offsets=False, keep=["publish_ts"])
+    held = materialize(trend_terms(tokens).where(F.col("tag") == "NOUN").groupBy(
+        F.window("publish_ts", TREND_WINDOW)["start"].alias("window_start"), F.col("token").alias("noun"), "message_id"
+    ).agg(F.count(F.lit(1)).alias("n")))
+    same_posts = ["holders", "hash_a", "hash_b"]
+    counts = held.groupBy("window_start", "noun").agg(
+        F.sum("n").alias("count"), F.count(F.lit(1)).alias("holders"),
+        F.bit_xor(F.xxhash64("message_id")).alias("hash_a"), F.bit_xor(F.xxhash64("message_id", F.lit(1))).alias("hash_b"))
+    first = F.min("noun").over(Window.partitionBy("window_start", *same_posts))
+    rising = materialize(rising_nouns(counts, min_count, factor).withColumn("first", first))
+
+    firsts = rising.where(F.col("noun") == F.col("first")).select("window_start", "noun", "holders")
+    together = held.join(firsts, ["window_start", "noun"]).groupBy("window_start", "message_id").agg(
+        F.array_sort(F.collect_list(F.struct("noun", "holders"))).alias("nouns"))
+    pairs = together.select("window_start", F.explode(common.unordered_pairs(F.col("nouns"))).alias("p")).groupBy(
+        "window_start", "p").agg(F.count(F.lit(1)).alias("both"))
+    linked = pairs.where(F.col("both") >= overlap * (F.col("p.a.holders") + F.col("p.b.holders") - F.col("both")))
+    groups = connected_components(linked.select(*(
+        F.struct("window_start", F.col(f"p.{end}.noun").alias("noun")).alias(end) for end in "ab"))).select(
+        "node.window_start", F.col("node.noun").alias("first"), F.col("component.noun").alias("group"))
+    topics = rising.join(groups, ["window_start", "first"], "left").select(
+        "window_start", "noun", "count", F.coalesce("group", "first").alias("group"))
+    sizes = held.join(topics, ["window_start", "noun"]).select("window_start", "group", "message_id").distinct().groupBy(
+        "window_start", "group").agg(F.count(F.lit(1)).alias("posts"))
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("order"), "noun")))
+    return topics.groupBy("window_start", "group").agg(ordered["noun"].alias("nouns")).join(
+        sizes, ["window_start", "group"]).select(
+        local_wall_clock(F.col("window_start")).alias("date"), F.col("nouns")[0].alias("topic"), "nouns", "posts")
 
 
 def sliding_term_trends(spark: SparkSession, root: str, size: str = "5 minutes",

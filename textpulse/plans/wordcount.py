@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.functions.patterns import DEFAULT_FILTER
+from textpulse.functions.patterns import DEFAULT_FILTER, WORD
 from textpulse.operators.checks import assert_same_rows
 from textpulse.operators.posts import distinct_messages
 from textpulse.operators.words import (
@@ -76,6 +76,23 @@ def word_count_per_file(spark: SparkSession, root: str) -> DataFrame:
     return count_words(common.text_lines(spark, root), by=["path"])
 
 
+def approx_distinct_words(spark: SparkSession, root: str, log_size: int = 15) -> DataFrame:
+    """Estimated vocabulary and exact word occurrences per collection, and over all files as collection ``*``.
+
+    A file's collection is the second part of its path, or the whole path if
+    it has one part.  Each collection is read once into a sketch of 2 **
+    ``log_size`` buckets (about 0.6 % error at 15); the total merges the sketches.
+    """
+    path = F.col("path")
+    collection = F.when(F.contains(path, F.lit("/")), F.split_part(path, F.lit("/"), F.lit(2))).otherwise(path)
+    words = common.text_lines(spark, root).select(
+        collection.alias("collection"), F.explode_outer(F.regexp_extract_all("line", F.lit(WORD), 0)).alias("word"))
+    sketches = words.groupBy("collection").agg(F.hll_sketch_agg("word", log_size).alias("sketch"), F.count("word").alias("n"))
+    return sketches.select(F.explode(F.array("collection", F.lit("*"))).alias("collection"), "sketch", "n").groupBy(
+        "collection").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("words_estimate"),
+                          F.sum("n").alias("occurrences"))
+
+
 def line_stats_per_file(spark: SparkSession, root: str) -> DataFrame:
     """Per path: lines, blank_lines, words, distinct_words, max_line_chars.
 
