@@ -157,9 +157,9 @@ def family_blocks(docs: DataFrame, families: DataFrame, words: int) -> DataFrame
     members = docs.join(families.join(sizes, "family"), "id").select("id", "text", "family", "blocks")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["shingles"] = [shingles(t, words).tobytes() for t in batch["text"]]
-            yield batch.drop(columns="text")
+        # Slices keep few sets in memory beside the batch.
+        for part in (batch.iloc[at:at + 500] for batch in batches for at in range(0, len(batch), 500)):
+            yield part.drop(columns="text").assign(shingles=[shingles(t, words).tobytes() for t in part["text"]])
 
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("bigint"))).otherwise(
