@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from textpulse.llm import recurrent_lm
 from textpulse.llm.bpe import TrieBpe, encode_texts
 from textpulse.llm.chat import chat_digest, format_chats, read_chats
 from textpulse.llm.html_text import extract_pages, main_text
@@ -183,6 +184,16 @@ def test_language_model(spark):
     assert sum(got[i].score for i in held_out) > sum(got[i].base_score for i in held_out)
 
 
+def test_network_learns_from_every_text(spark, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "WARM_UP_TEXTS", 0)
+    rng = random.Random(6)
+    texts = [" ".join(words(rng, 30)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    model = recurrent_lm.fit_language_model(docs, recurrent_lm.count_words(docs))
+    plain = train(new_parameters(len(model.network["o"])), model.classes(texts, recurrent_lm.WordCodes()), 0.005)
+    assert all(model.network[k] == pytest.approx(plain[k], abs=1e-5) for k in plain)
+
+
 def test_network_likelihood_does_not_depend_on_neighbours():
     rng = np.random.default_rng(0)
     texts = [np.append(rng.integers(1, 8, n), 0) for n in (0, 3, 100, 57, 1)]

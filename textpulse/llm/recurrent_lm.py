@@ -7,8 +7,8 @@ and groups of the other words by their last letters.  The recurrent network
 come from word counts over the whole training corpus, so what the model knows
 grows with the corpus, down to the rarest word.
 
-Training starts on a few texts, then every partition trains on its own part
-and the parameters are averaged.  Documents run through the network side by
+Training starts on a few texts, then every partition trains on all texts of its
+own part and the parameters are averaged.  Documents run through the network side by
 side in lanes; a window of tokens passes its last state on to the next, so a
 document's likelihood covers it from the first word to the end token.
 """
@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from textpulse.sources.tables import work_path
 
 OWN, ENDINGS = 128, 63  # classes of one frequent word each (the end token is class 0), and classes by last letters
-HIDDEN, WINDOW, LANES = 24, 24, 256
+HIDDEN, WINDOW = 24, 24
+LANES = 48  # texts side by side; a window of so many stays in the processor's cache
 HEAD_WORDS = 100_000  # most frequent words, whose counts every task holds
-WARM_UP_TEXTS, PART_SHARE = 1500, 16  # texts of the first training; one in so many texts trains afterwards
+WARM_UP_TEXTS = 1500  # texts of the first training, before every partition trains on all of its own
 MAX_CACHED_WORDS = 1_000_000
 END = 0  # code of the end token
 Parameters = dict[str, np.ndarray]
@@ -78,17 +79,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def windows(p: Parameters, texts: list[np.ndarray], lanes: int) -> Iterator[tuple]:
-    """Run the network over all texts: (classes, owners, previous classes, steps, log probabilities) per window.
+    """Run the network over all texts, window by window.
 
-    ``steps`` has each token's incoming state, gates and new state.  Each text
-    starts from a zero state, after an end token.
+    Yields classes, owners, previous classes and steps, time first, and for
+    the same tokens in a row: new states, weights of all classes, their sums
+    and the log probability of the token's own class.  ``steps`` has each
+    token's incoming state, gates and whether its text starts there.  Each
+    text starts from a zero state, after an end token.
     """
     classes, owner = in_lanes(texts, lanes)
-    before = np.vstack([np.zeros((1, classes.shape[1]), np.int16), classes[:-1]])
     starts = np.vstack([np.ones((1, owner.shape[1]), bool), owner[1:] != owner[:-1]])
+    before = np.where(starts, np.int16(END), np.roll(classes, 1, axis=0))
     h = np.zeros((classes.shape[1], HIDDEN), np.float32)
     for at in range(0, len(classes), WINDOW):
-        part, steps = slice(at, at + WINDOW), []
+        part, steps, states = slice(at, at + WINDOW), [], []
         for prev, start in zip(before[part], starts[part], strict=True):
             h = np.where(start[:, None], np.float32(0), h)
             x, u = p["X"][prev], h @ p["U"]
@@ -96,46 +100,51 @@ def windows(p: Parameters, texts: list[np.ndarray], lanes: int) -> Iterator[tupl
             z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
             n = np.tanh(x[:, 2 * HIDDEN:] + r * u[:, 2 * HIDDEN:])
             new = n + z * (h - n)
-            steps.append((h, z, r, n, u[:, 2 * HIDDEN:], new, start))
+            steps.append((h, z, r, n, u[:, 2 * HIDDEN:], start))
+            states.append(new)
             h = new
-        logits = np.stack([s[5] for s in steps]) @ p["O"] + p["o"]
-        logits -= logits.max(axis=2, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=2, keepdims=True))
-        yield classes[part], owner[part], before[part], steps, logits
+        after = np.concatenate(states)
+        weights = after @ p["O"]
+        weights += p["o"]
+        weights -= weights.max(axis=1, keepdims=True)
+        own = weights[np.arange(len(weights)), classes[part].ravel()]
+        np.exp(weights, out=weights)
+        sums = weights.sum(axis=1)
+        yield classes[part], owner[part], before[part], steps, after, weights, sums, own - np.log(sums)
 
 
 def log_likelihoods(p: Parameters, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log probability of each class sequence."""
     out = np.zeros(len(texts) + 1)  # the last one takes what empty places add
-    for classes, owner, _, _, logp in windows(p, texts, LANES) if texts else ():
-        own = np.take_along_axis(logp, classes[:, :, None].astype(np.int64), 2)[:, :, 0]
-        out += np.bincount(np.where(owner < 0, len(texts), owner).ravel(), own.ravel(), len(out))
+    for _, owner, *_, own in windows(p, texts, LANES) if texts else ():
+        out += np.bincount(np.where(owner < 0, len(texts), owner).ravel(), own, len(out))
     return out[:-1]
 
 
-def train(p: Parameters, texts: list[np.ndarray], rate: float, lanes: int = 48) -> Parameters:
+def train(p: Parameters, texts: list[np.ndarray], rate: float, lanes: int = LANES) -> Parameters:
     """One pass of truncated backpropagation with Adam; gradients stop at a window's start, states don't."""
     p = {k: v.copy() for k, v in p.items()}
     mean, square, step = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}, 0
-    for classes, owner, before, steps, logp in windows(p, texts, lanes) if texts else ():
-        real = (owner >= 0)[:, :, None]
-        error = np.exp(logp)
-        np.put_along_axis(error, classes[:, :, None].astype(np.int64),
-                          np.take_along_axis(error, classes[:, :, None].astype(np.int64), 2) - 1, 2)
-        error *= real / np.float32(max(1, real.sum()))
-        states = np.stack([s[5] for s in steps])
-        g = {"O": np.tensordot(states, error, ((0, 1), (0, 1))), "o": error.sum((0, 1)),
-             "X": np.zeros_like(p["X"]), "U": np.zeros_like(p["U"])}
-        back, from_output = np.float32(0), error @ p["O"].T
+    for classes, owner, before, steps, after, weights, sums, _ in windows(p, texts, lanes) if texts else ():
+        real = (owner >= 0).ravel()
+        share = real / np.float32(max(1, real.sum()))
+        error = np.multiply(weights, (share / sums)[:, None], out=weights)
+        error[np.arange(len(error)), classes.ravel()] -= share
+        g = {"O": after.T @ error, "o": error.sum(0), "X": np.zeros_like(p["X"]), "U": np.zeros_like(p["U"])}
+        back, from_output = np.float32(0), (error @ p["O"].T).reshape(*classes.shape, HIDDEN)
+        to_inputs = np.empty((*classes.shape, 3 * HIDDEN), np.float32)
         for t in range(len(steps) - 1, -1, -1):
-            h, z, r, n, u, _, start = steps[t]
+            h, z, r, n, u, start = steps[t]
             d = from_output[t] + back
             dn = d * (1 - z) * (1 - n * n)
             to_gates = np.hstack([d * (h - n) * z * (1 - z), dn * u * r * (1 - r), dn])
             to_state = np.hstack([to_gates[:, :2 * HIDDEN], dn * r])
-            np.add.at(g["X"], before[t], to_gates)
+            to_inputs[t] = to_gates
             g["U"] += h.T @ to_state
             back = np.where(start[:, None], np.float32(0), d * z + to_state @ p["U"].T)
+        order = np.argsort(before, axis=None, kind="stable")
+        seen, first = np.unique(before.ravel()[order], return_index=True)
+        g["X"][seen] = np.add.reduceat(to_inputs.reshape(-1, 3 * HIDDEN)[order], first)
         step += 1
         size = np.sqrt(sum(float((v * v).sum()) for v in g.values()))
         for k, v in g.items():
@@ -220,8 +229,7 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
             flat = np.concatenate([network[k].ravel() for k in sorted(network)]).astype(float)
             yield pd.DataFrame({"at": np.arange(len(flat)), "value": flat * n, "n": n})
 
-    share = texts.where(F.pmod(F.xxhash64("id"), F.lit(PART_SHARE)) == 0)
-    sums = share.select("text").mapInPandas(train_part, "at int, value double, n bigint").groupBy("at").agg(
+    sums = texts.select("text").mapInPandas(train_part, "at int, value double, n bigint").groupBy("at").agg(
         (F.sum("value") / F.sum("n")).alias("value")).orderBy("at").toPandas()["value"].to_numpy(np.float32)
     at = 0
     for k in sorted(model.network) if len(sums) else ():
