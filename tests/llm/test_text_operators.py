@@ -77,6 +77,14 @@ def test_article_text():
     assert [main_text(p) for p in (None, "", "<p></p>", "<p>Hi</p>", "a < b")] == ["", "", "", "Hi", "a < b"]
 
 
+def test_text_beside_article_markup():
+    body = "long words here " * 8
+    assert main_text(f"<div>{body}</div><article><h3>Teaser</h3></article><p>Legal</p>") == body + "Teaser"
+    links = "<nav>Home</nav><p><a href=/>More</a></p>"
+    assert main_text(f"<p>Site</p><article><p>Short.</p>{links}</article>") == "Short."
+    assert main_text(f"<article>{links}</article>") == "More"
+
+
 def test_extracted_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>é</p>", "old"), (1, "<p>é</p>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert sorted((r.page_id, r.text, r.n_chars) for r in extract_pages(pages).collect()) == [(1, "é", 1), (1, "é", 1), (2, "", 0)]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines per block, and empty lines in a gap
-SURGE = 80  # characters of unlinked text in a window that mark an article without article markup
+SURGE = 80  # weight of a window that marks an article: characters outside links, and as much again for article markup
 HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>",
                     re.I | re.S)
 TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
@@ -95,7 +95,9 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
             end_line()
             links = 0
         if name in ("article", "main"):
-            articles = max(0, articles + (-1 if closing else 1))
+            outside, articles = not articles, max(0, articles + (-1 if closing else 1))
+            if outside != (not articles):  # text beside an article has to surge on its own
+                lines += [("", 0, False)] * WINDOW
         i += 1
     add(page[start:])
     end_line()
@@ -105,19 +107,16 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """Article text of a page: its lines in order, joined by one space; empty for NULL and pages without text.
 
-    With article markup, only lines inside it count and each of them starts a
-    surge; without, a surge needs SURGE characters outside links in a window,
-    or the most that any window of the page has if that is less.
+    A surge needs a weight of SURGE in a window, or the most that any window
+    of the page has if that is less.  Lines weigh their characters outside
+    links.  Article markup adds SURGE to lines that have any and 1 to others,
+    so links alone start a surge there only if nothing else on the page does.
     """
     lines = lines_of(page or "")
-    if any(text and inside for text, _, inside in lines):
-        lines = [(text, max(1, n) if inside else 0, inside) if inside else ("", 0, inside) for text, n, inside in lines]
-        needed = 1
-    else:
-        needed = SURGE
+    weights = [n + (SURGE if n else 1) if text and inside else n for text, n, inside in lines]
     filled = np.array([bool(text) for text, _, _ in lines] + [False] * WINDOW)
-    blocks = np.convolve([n for _, n, _ in lines] or [0], np.ones(WINDOW, int))[:len(lines)]
-    needed = min(needed, max(blocks, default=0))
+    blocks = np.convolve(weights or [0], np.ones(WINDOW, int))[:len(lines)]
+    needed = min(SURGE, max(blocks, default=0))
     kept, at = [], 0
     while needed and at < len(lines):
         if not filled[at]:
