@@ -85,6 +85,18 @@ def test_text_beside_article_markup():
     assert main_text(f"<article>{links}</article>") == "More"
 
 
+def test_wrappers_around_the_article_are_entered():
+    body = "<p>" + "long words here " * 8 + "</p>"
+    text, menu = ("long words here " * 8).strip(), "<nav>Home</nav><div class=sidebar><p>Top ten</p></div>"
+    for wrapper, end in (("<form id=aspnetForm>", "</form>"), ("<div class='wrap has-sidebar'>", "</div>"),
+                         ("<div class=ad-free>", "</div>")):
+        assert main_text(f"{wrapper}{menu}{body}{end}<footer>Legal</footer>") == text
+        assert main_text(f"{wrapper}{menu}<article><p>Short.</p></article>{end}<footer>{body}</footer>") == "Short."
+    assert main_text(f"<form id=aspnetForm>{menu}{body}") == text
+    assert main_text(f"<article><p>Short.</p></article><div class=comments><div>{body}</div></div>") == "Short."
+    assert main_text(f"<div class=sidebar><article>Card</article></div><article>{body}</article>") == text
+
+
 def test_extracted_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>é</p>", "old"), (1, "<p>é</p>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert sorted((r.page_id, r.text, r.n_chars) for r in extract_pages(pages).collect()) == [(1, "é", 1), (1, "é", 1), (2, "", 0)]

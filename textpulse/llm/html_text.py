@@ -2,7 +2,7 @@
 
 Markup is stripped so that each block element becomes one line, and what is
 never article text (scripts, menus, adverts, forms, ...) becomes a gap of
-empty lines.  Text lengths are summed over a sliding window of lines.  The sum
+empty lines, unless it is a wrapper around the article.  Text lengths are summed over a sliding window of lines.  The sum
 surges where the article starts and dives to nothing where a gap starts; the
 lines between a surge and its dive are the text.
 """
@@ -56,17 +56,48 @@ def _end_of(tags: list[re.Match], at: int, name: str) -> int | None:
     return None
 
 
+def _unlinked_before(page: str, tags: list[re.Match]) -> list[int]:
+    """Characters outside links before each tag, and in the whole page."""
+    sums, start, links = [0], 0, 0
+    for tag in tags:
+        sums.append(sums[-1] + (0 if links else len(page[start:tag.start()].strip())))
+        start, name = tag.end(), tag[2].lower()
+        links = max(0, links + (-1 if tag[1] else 1)) if name == "a" else links if name in INLINE else 0
+    return [*sums[1:], sums[-1] + len(page[start:].strip())]
+
+
+def _wraps_article(tags: list[re.Match], at: int, end: int, unlinked: list[int], last: int, in_article: bool, read: bool) -> bool:
+    """Whether the element from tag ``at`` to ``end`` is a wrapper around the article, whatever its name says.
+
+    It is if it has blocks of its own that hold most of the page's unlinked
+    text, or the page's last article markup (tag ``last``).  After article markup with
+    text (``read``), what follows outside it is no wrapper.
+    """
+    if read and not in_article:
+        return False
+    if not any(not t[1] and t[2].lower() not in INLINE | VOID for t in tags[at + 1:end]):
+        return False
+    if 2 * (unlinked[end] - unlinked[at]) > unlinked[-1]:
+        return True
+    return not read and at < last < end
+
+
 def lines_of(page: str) -> list[tuple[str, int, bool]]:
     """Lines of a page as (text, characters outside links, inside article markup); gaps are empty lines."""
     page = HIDDEN.sub(" ", page)
     tags = list(TAG.finditer(page))
+    before: list[int] = []
+    last = max((i for i, t in enumerate(tags) if not t[1] and t[2].lower() in ("article", "main")
+                and _gap_after(t[2].lower(), t[3], False) is None), default=-1)
+    read = False
     lines: list[tuple[str, int, bool]] = []
     pieces: list[str] = []
     unlinked = start = i = links = articles = 0
 
     def end_line() -> None:
-        nonlocal unlinked
+        nonlocal unlinked, read
         if text := " ".join(html.unescape("".join(pieces)).split()):
+            read = read or articles > 0
             lines.append((text, unlinked, articles > 0))
         pieces.clear()
         unlinked = 0
@@ -83,7 +114,12 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         start = tag.end()
         if not closing and name not in VOID and (gap := _gap_after(name, tag[3], articles > 0)) is not None:
             end = _end_of(tags, i, name)
-            if end is not None or name in FURNITURE:  # one that never ends runs on to the end of the page
+            wrapper = False
+            if name == "form" or name not in FURNITURE and name != "header":
+                before = before or _unlinked_before(page, tags)
+                wrapper = _wraps_article(tags, i, len(tags) if end is None else end, before, last, articles > 0, read)
+            # One that never ends runs on to the end of the page.
+            if not wrapper and (end is not None or name in FURNITURE):
                 end_line()
                 lines += [("", 0, articles > 0)] * gap
                 i = len(tags) if end is None else end + 1
