@@ -19,7 +19,7 @@ from textpulse.llm import recurrent_lm
 from textpulse.llm.bpe import TrieBpe, encode_texts
 from textpulse.llm.chat import chat_digest, format_chats, read_chats
 from textpulse.llm.html_text import extract_pages, main_text
-from textpulse.llm.mixing import mix_sources
+from textpulse.llm.mixing import mix_sources, tilted_rates
 from textpulse.llm.near_duplicates import near_duplicate_groups
 from textpulse.llm.recurrent_lm import log_likelihoods, new_parameters, score_documents, train
 from textpulse.llm.toxicity import fit_toxicity, score_toxicity
@@ -134,6 +134,17 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_tilts_rates_by_size(spark):
+    sizes = spark.createDataFrame([(s, size, 100) for s in "ab" for size in (0, 10, 20, 60)], "source string, size long, n long")
+    targets = spark.createDataFrame([("a", 400, 9000, 13500.0), ("b", 400, 9000, 4500.0)],
+                                    "source string, n long, source_size long, target double")
+    rates = {(r.source, r["size"]): r.rate for r in tilted_rates(sizes, targets).collect()}
+    for source, target, up in (("a", 13500, 1), ("b", 4500, -1)):
+        assert sum(100 * size * rates[source, size] for size in (10, 20, 60)) == pytest.approx(target)
+        tilt = [np.log(rates[source, size] / (2 - rates[source, size])) / size for size in (10, 20, 60)]
+        assert rates[source, 0] == 1 and up * tilt[0] > 0 and tilt == pytest.approx([tilt[0]] * 3)
+
+
 def brute_groups(texts, n, percent):
     sets = {}
     for i, text in texts.items():

@@ -1,16 +1,17 @@
 """Mixing sources to target sizes by entropy balancing.
 
 Every document gets a rate (expected copies) that stays as close as possible,
-in entropy, to one copy each, while two constraints hold per source: its words
-add up to the target, and its documents keep their mean length (or a stated
-multiple of it).  The solution is an exponential tilt, and its few parameters
-per source are the optimum of a convex dual, found by Newton steps whose sums
-Spark computes over the histogram of document sizes.  Rates are then rounded
+in entropy, to one copy each, while the words of each source add up to its
+target.  The solution is an exponential tilt by document size, and its one
+parameter per source is the optimum of a convex dual, found by Newton steps
+whose sums Spark computes over the histogram of document sizes.  Rates are then rounded
 to whole copies so that the rounding errors cancel within each source.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,46 +56,42 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), tot
         "source", "n", "source_size", F.when(capped, F.col("most")).otherwise(F.col("final") * F.col("weight")).alias("target"))
 
 
-def tilted_rates(sizes: DataFrame, targets: DataFrame, max_copies: int = 2, length_factor: float = 1.0,
-                 tolerance: float = 1e-9, max_steps: int = 60) -> DataFrame:
+def tilted_rates(sizes: DataFrame, targets: DataFrame, max_copies: int = 2, tolerance: float = 1e-9, max_steps: int = 60) -> DataFrame:
     """Rate of each (source, size): the columns of ``sizes`` and ``rate``, from 0 to ``max_copies``.
 
-    rate = max_copies * sigmoid(a + b * size / mean size), with a and b per
-    source from Newton's method on the dual.  A source at its cap needs no
+    rate = max_copies * sigmoid(a + b * size / mean size).  Without a tilt
+    (b = 0) it is one copy; b per source comes from Newton's method on the
+    dual, which nears it from one side.  A source at its cap needs no
     tilt and is taken ``max_copies`` times; one without words is taken once.
-    Raises if a source's constraints aren't met within ``max_steps``.
+    Raises if a source's target isn't met within ``max_steps``.
     """
     shared_dir(sizes.sparkSession)
     share = F.col("target") / F.col("source_size")
     free = targets.where((F.col("source_size") > 0) & (share < max_copies) & (share > 0)).select(
         F.col("source").alias("s"), "n", share.alias("share"), (F.col("source_size") / F.col("n")).alias("mean"),
-        F.lit(0.0).alias("a"), F.lit(0.0).alias("b"), F.lit(1.0).alias("gap")).checkpoint(eager=True)
+        F.lit(0.0).alias("b"), F.lit(1.0).alias("gap")).checkpoint(eager=True)
     x = F.col("size") / F.col("mean")
-    q = F.lit(float(max_copies)) / (1 + F.exp(-(F.col("a") + F.col("b") * x)))
+    a = -math.log(max_copies - 1) if max_copies > 1 else 0.0  # with one copy at most, rates start at a half
+    q = F.lit(float(max_copies)) / (1 + F.exp(-(F.lit(a) + F.col("b") * x)))
     state = free
     for _ in range(max_steps):
         cells = sizes.withColumnRenamed("n", "docs").join(state, F.col("source").eqNullSafe(F.col("s"))).select(
             *state.columns, x.alias("x"), (F.col("docs") * q).alias("q"), (F.col("docs") * q * (1 - q / max_copies)).alias("h"))
-        sums = cells.groupBy("s", "n", "share", "mean", "a", "b").agg(
-            (F.sum("q") - F.first("n") * F.first("share") / length_factor).alias("f0"),
-            (F.sum(F.col("q") * F.col("x")) - F.first("n") * F.first("share")).alias("f1"),
-            F.sum("h").alias("h0"), F.sum(F.col("h") * F.col("x")).alias("h1"), F.sum(F.col("h") * F.col("x") ** 2).alias("h2"))
-        det = F.col("h0") * F.col("h2") - F.col("h1") ** 2
-        both = det > 1e-9 * F.col("h0") * F.col("h2")  # documents of one size leave only one constraint
-        step_a = F.when(both, (F.col("h2") * F.col("f0") - F.col("h1") * F.col("f1")) / det).otherwise(
-            F.col("f1") / F.col("h1"))
-        step_b = F.when(both, (F.col("h0") * F.col("f1") - F.col("h1") * F.col("f0")) / det).otherwise(0.0)
-        state = sums.select("s", "n", "share", "mean", (F.col("a") - step_a).alias("a"), (F.col("b") - step_b).alias("b"),
-                            (F.abs("f1") / (F.col("n") * F.col("share"))).alias("gap")).checkpoint(eager=True)
+        sums = cells.groupBy("s", "n", "share", "mean", "b").agg(
+            (F.sum(F.col("q") * F.col("x")) - F.first("n") * F.first("share")).alias("off"),
+            F.sum(F.col("h") * F.col("x") ** 2).alias("slope"))
+        gap = F.abs("off") / (F.col("n") * F.col("share"))
+        state = sums.select("s", "n", "share", "mean", F.when(gap < tolerance, F.col("b")).otherwise(
+            F.col("b") - F.col("off") / F.col("slope")).alias("b"), gap.alias("gap")).checkpoint(eager=True)
         if (state.agg(F.max("gap")).first()[0] or 0.0) < tolerance:
             break
     else:
-        raise ValueError(f"no tilt meets the constraints within {max_steps} steps")
+        raise ValueError(f"no tilt meets the targets within {max_steps} steps")
     fixed = F.when(F.col("source_size") > 0, F.when(F.col("target") > 0, float(max_copies)).otherwise(0.0)).otherwise(1.0)
-    tilt = state.select(F.col("s"), "mean", "a", "b")
+    tilt = state.select(F.col("s"), "mean", "b")
     return sizes.join(targets.select(F.col("source").alias("t"), "source_size", "target"), F.col("source").eqNullSafe(
         F.col("t"))).join(tilt, F.col("source").eqNullSafe(F.col("s")), "left").select(
-        *sizes.columns, "source_size", "target", F.when(F.col("a").isNull(), fixed).otherwise(q).alias("rate"))
+        *sizes.columns, "source_size", "target", F.when(F.col("b").isNull(), fixed).otherwise(q).alias("rate"))
 
 
 def extra_copies(rates: DataFrame) -> DataFrame:
