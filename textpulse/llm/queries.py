@@ -11,11 +11,14 @@ from textpulse.llm.bpe import encode_texts
 from textpulse.llm.graph_index import nearest_by_graph
 from textpulse.llm.html_text import extract_pages
 from textpulse.llm.impact_index import exact_top_k
+from textpulse.llm.language_filters import fit_languages, identify_language
+from textpulse.llm.lexical_index import build_index, search
 from textpulse.llm.mixing import mix_sources
 from textpulse.llm.near_duplicates import near_duplicate_groups
 from textpulse.llm.recurrent_lm import score_documents
 from textpulse.llm.toxicity import fit_toxicity, score_toxicity
 from textpulse.llm.urls import judge_urls
+from textpulse.llm.whitening import whiten
 from textpulse.sources.tables import load_table
 
 # Rules of the URL job: action, host (with its subdomains), start of the path.
@@ -94,3 +97,24 @@ def best_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 10 highest-scoring embeddings of every hundredth one, in whole numbers and exactly."""
     vectors = _vectors(spark, root)
     return exact_top_k(vectors, vectors.where(F.col("id") % 100 == 0), 10)
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, whose entries become whole numbers: 64 steps per unit."""
+    sound = _vectors(spark, root).where(F.col("vector").isNotNull() & F.forall("vector", lambda x: F.coalesce(
+        ~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))))
+    steps = F.transform("vector", lambda x: F.floor(64 * x.cast("double")) + 1_000_000)
+    return whiten(sound.select("id", steps.alias("vector"))).withColumnRenamed("id", "vec_id")
+
+
+def identify_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from the declared languages of four fifths of the ids."""
+    docs = load_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return identify_language(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return search(build_index(load_table(spark, root, "documents")), load_table(spark, root, "benchmark"), 10)
