@@ -15,11 +15,11 @@ import gc
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 # The split pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 TOUCHING = regex.compile(r"\s\s")
-# Bounds of the memory of one Python worker: words kept with their ids, and characters encoded by one trie walk.
-MAX_CACHED_WORDS = 500_000
+# Bounds of the memory of one Python worker: words kept with their ids (see Recent), and characters encoded by one trie walk.
+RECENT_WORDS = 125_000
 WALK_CHARS = 4_000_000
 SLICE_ROWS = 1000
 
@@ -44,6 +44,22 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Recent:
+    """Ids of texts met lately: the last RECENT_WORDS stay, and at most four times as many in both caches of an encoder."""
+
+    def __init__(self):
+        self.ids: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def missing(self, texts: set[str]) -> set[str]:
+        """The texts without ids; until the next call, ``ids`` holds all others."""
+        if len(self.ids) > RECENT_WORDS:
+            self.older, self.ids = self.ids, {}
+        unknown = texts.difference(self.ids)
+        self.ids.update((text, self.older[text]) for text in unknown & self.older.keys())
+        return unknown.difference(self.ids)
+
+
 class TrieBpe:
     """Encoder and decoder of one byte-level BPE vocabulary (a ``tokenizers`` JSON text)."""
 
@@ -60,9 +76,8 @@ class TrieBpe:
         self.parts = {a + b: (a, b) for a, b in self.ranks}
         # Every ending of a token, and whether it is a token itself.
         self.tails = {token[i:]: token[i:] in vocab for token in vocab for i in range(len(token))}
-        # Ids of the words met so far; no word that the pattern splits off equals a special token's string.
-        self.cache = {word: i.to_bytes(4, "little") for word, i in self.special.items()}
-        self.spaced: dict[str, bytes] = {}  # ids of what stood after a space, up to the next
+        self.words = Recent()
+        self.spaced = Recent()  # what stood after a space, up to the next
         self.follows = lru_cache(maxsize=250_000)(self._follows)
         self.first_pieces = lru_cache(maxsize=None)(lambda token: self._grown(token, 0))
         self.last_pieces = lru_cache(maxsize=None)(lambda token: self._grown(token, 1))
@@ -112,8 +127,9 @@ class TrieBpe:
             else:
                 j += 1
 
-    def encode_words(self, words: list[str]) -> None:
-        """Put the ids (little-endian 32-bit) of new distinct words into the cache, by one walk over their trie."""
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Ids (little-endian 32-bit) of distinct words, by one walk over their trie."""
+        out = {}
         packed, follows, tails = self.packed, self.follows, self.tails
         states: list[bytes] = [b""]  # last token of each prefix on the path from the root
         path = b""
@@ -125,20 +141,20 @@ class TrieBpe:
                 shared += 1
             del states[shared + 1:]
             for end in range(shared + 1, len(raw) + 1):
-                start, found = end - 1, []
-                while start >= 0 and (is_token := tails.get(tail := raw[start:end])) is not None:
-                    if is_token:
-                        found.append(tail)
-                    start -= 1
-                token = found.pop()
-                while not follows(states[end - len(token)], token):
-                    token = found.pop()
+                # Only one token fits, so the likeliest are tried first: the last one grown by a byte, then short ones.
+                token = states[-1] + raw[end - 1:end]
+                start = end - len(token)
+                if not (tails.get(token) and follows(states[start], token)):
+                    start = end - 1
+                    while not (tails[token := raw[start:end]] and follows(states[start], token)):
+                        start -= 1
                 states.append(token)
             path, end, found = raw, len(raw), []
             while end:
                 found.append(packed[states[end]])
                 end -= len(states[end])
-            self.cache[word] = b"".join(found[::-1])
+            out[word] = b"".join(found[::-1])
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; special tokens' strings are those tokens."""
@@ -157,19 +173,22 @@ class TrieBpe:
         Where no white-space characters touch, the pattern never matches
         across a space, so what stands between two spaces is looked up whole.
         """
-        if len(self.cache) + len(self.spaced) > MAX_CACHED_WORDS:
-            self.spaced = {}
-            self.cache = {word: i.to_bytes(4, "little") for word, i in self.special.items()}
         split = [None if self._special.search(t) or TOUCHING.search(t) else t.split(" ") for t in texts]
         heads = [self._words(t) if parts is None else WORDS.findall(parts[0])
                  for t, parts in zip(texts, split, strict=True)]
-        spaced = set().union(*(parts[1:] for parts in split if parts)).difference(self.spaced)
-        words = {part: WORDS.findall(" " + part) for part in spaced}
-        if new := set().union(*heads, *words.values()).difference(self.cache):
-            self.encode_words(list(new))
-        known = self.cache.__getitem__
-        self.spaced |= {part: b"".join(map(known, found)) for part, found in words.items()}
-        return [b"".join([*map(known, head), *map(self.spaced.__getitem__, (parts or [])[1:])])
+        spaced = self.spaced.missing(set().union(*(parts[1:] for parts in split if parts)))
+        plain = {" " + part for part in spaced if part.isalpha()}  # one word each
+        mixed = {part: WORDS.findall(" " + part) for part in spaced if not part.isalpha()}
+        words = self.words.missing(set().union(*heads, *mixed.values()))
+        # No word that the pattern splits off equals a special token's string.
+        known = {w: self.special[w].to_bytes(4, "little") if w in self.special else self.spaced.ids[w[1:]]
+                 for w in words if w in self.special or w[0] == " " and w[1:] in self.spaced.ids}
+        known |= self.encode_words(plain.union(words).difference(known))
+        self.words.ids.update((w, known[w]) for w in words)
+        self.spaced.ids.update((w[1:], known[w]) for w in plain)
+        word_ids, spaced_ids = self.words.ids.__getitem__, self.spaced.ids.__getitem__
+        self.spaced.ids.update((part, b"".join(map(word_ids, found))) for part, found in mixed.items())
+        return [b"".join([*map(word_ids, head), *map(spaced_ids, (parts or [])[1:])])
                 for head, parts in zip(heads, split, strict=True)]
 
     def _words(self, text: str) -> list[str]:
@@ -192,35 +211,39 @@ def _codec(name: str) -> TrieBpe:
     return codec
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", keep_ids: bool = True) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", keep_ids: bool = True, keep_text: bool = True) -> DataFrame:
     """Encode every whole text and decode it again, in one pass without a shuffle.
 
     Adds to the columns of ``docs``: ``n_tokens``, ``token_ids`` (array; left
     out unless ``keep_ids``), ``ids_sha256`` (of the ids as little-endian
     32-bit integers) and ``decoded_sha256`` (of the decoded text in UTF-8).
-    Columns of these names are replaced.  A NULL text counts as empty and has
-    no tokens; an empty table gives an empty result.  ``vocabulary`` is the
-    path of a ``tokenizers`` JSON file of a byte-level BPE; its few MB are
+    Columns of these names are replaced, the text itself is left out unless
+    ``keep_text``, and all others pass unchanged.  A NULL text counts as empty
+    and has no tokens; an empty table gives an empty result.  ``vocabulary`` is
+    the path of a ``tokenizers`` JSON file of a byte-level BPE; its few MB are
     shipped to the executors once.
     """
     docs.sparkSession.sparkContext.addFile(vocabulary)
     name = os.path.basename(vocabulary)
     added = {"n_tokens": "bigint", **({"token_ids": "array<int>"} if keep_ids else {}),
              "ids_sha256": "string", "decoded_sha256": "string"}
-    base = docs.drop(*added)
-    schema = ", ".join([*(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in base.schema.fields),
+    base = docs.drop(*(c for c in added if c != text))
+    kept = [f for f in base.schema.fields if keep_text or f.name != text]
+    schema = ", ".join([*(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept),
                         *(f"{k} {v}" for k, v in added.items())])
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
         # Slices keep few ids in memory beside the batch.
-        for rows in (batch.iloc[at:at + SLICE_ROWS].copy() for batch in batches for at in range(0, len(batch), SLICE_ROWS)):
-            ids = codec.encode(["" if t is None else t for t in rows[text]])
-            rows["n_tokens"] = [len(x) // 4 for x in ids]
+        for rows in (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, batch.num_rows, SLICE_ROWS)):
+            ids = codec.encode([t or "" for t in rows.column(text).to_pylist()])
+            sizes = np.array([len(x) // 4 for x in ids])
+            columns = {f.name: rows.column(f.name) for f in kept} | {"n_tokens": pa.array(sizes)}
             if keep_ids:
-                rows["token_ids"] = [np.frombuffer(x, "<i4") for x in ids]
-            rows["ids_sha256"] = [hashlib.sha256(x).hexdigest() for x in ids]
-            rows["decoded_sha256"] = [hashlib.sha256(codec.decode(x).encode()).hexdigest() for x in ids]
-            yield rows
+                columns["token_ids"] = pa.ListArray.from_arrays(
+                    pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            columns["ids_sha256"] = pa.array([hashlib.sha256(x).hexdigest() for x in ids])
+            columns["decoded_sha256"] = pa.array([hashlib.sha256(codec.decode(x).encode()).hexdigest() for x in ids])
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return base.mapInPandas(encode, schema)
+    return base.mapInArrow(encode, schema)

@@ -51,7 +51,7 @@ def encode_documents(spark: SparkSession, root: str, vocabulary: str | None = No
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = load_table(spark, root, "documents").select("doc_id", "text")
-    return encode_texts(docs, vocabulary, keep_ids=False).drop("text")
+    return encode_texts(docs, vocabulary, keep_ids=False, keep_text=False)
 
 
 def learned_from(parts: int, key: str = "doc_id") -> Column:
