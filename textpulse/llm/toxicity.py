@@ -31,7 +31,8 @@ SPAN = 6  # letters that a triple may span
 STEPS = [(a, b, GAP_DECAY ** (b - 2)) for b in range(2, SPAN) for a in range(1, b)]
 CODES = 64  # letter classes; 0 pads, 1 and 2 mark a word's start and end
 PIECE = 40
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 500_000
+BLOCK_WORDS = 3000  # rated at once; their triples take some 40 MB
 # Single characters set apart, as in "w o r d" or "w.o.r.d".
 SPELLED = re.compile(r"(?<!\w)\w(?:[\s.*_-]{1,2}\w(?!\w)){2,}")
 END_OF_WORD = "\xff"
@@ -135,7 +136,7 @@ class ToxicityModel:
         """Decision value of each word, -1 at least: above 0 for insults."""
         out = np.full(len(words), -1.0, np.float32)
         order = sorted(range(len(words)), key=lambda i: len(words[i]))  # little padding within a block
-        for block in (order[i:i + 20_000] for i in range(0, len(order), 20_000)):
+        for block in (order[i:i + BLOCK_WORDS] for i in range(0, len(order), BLOCK_WORDS)):
             rows, owner = letter_codes([words[i] for i in block])
             value, least = np.zeros(len(rows), np.float32), np.zeros(len(rows), np.float32)
             for key, weight in triples(rows):
