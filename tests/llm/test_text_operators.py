@@ -199,7 +199,8 @@ def test_language_model(spark):
     rng = random.Random(5)
     kinds = [("ka", "lo", "mi"), ("ter", "sun", "ba")]
     texts = [" ".join(words(rng, 60, kinds[i % 2])) for i in range(400)] + [None, "", "never seen", "ka " * 30_000]
-    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    wide = next(i for i in range(2 ** 60, 2 ** 61) if zlib.crc32(str(i).encode()) % 7 == 2)  # not learned from
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in [*enumerate(texts), (wide, "ka lo"), (None, "ka")]], DOCS)
     got = {r.doc_id: r for r in score_documents(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2).collect()}
     counts: dict = {}
     tokens = {i: [*(t or "").split(), None] for i, t in enumerate(texts)}
@@ -211,6 +212,7 @@ def test_language_model(spark):
         base = sum(np.log10((counts.get(t, 0) + 1) / (n + len(counts) + 1)) for t in found)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(found), sum(t in counts for t in found), n)
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
+    assert len(got) == len(texts) + 2 and (got[wide].n_tokens, got[None].n_tokens) == (3, 2)
     held_out = [i for i in range(400) if zlib.crc32(str(i).encode()) % 7 == 2]
     assert sum(got[i].score for i in held_out) > sum(got[i].base_score for i in held_out)
 

@@ -32,8 +32,10 @@ HIDDEN, WINDOW = 24, 24
 LANES = 48  # texts side by side; a window of so many stays in the processor's cache
 HEAD_WORDS = 100_000  # most frequent words, whose counts every task holds
 WARM_UP_TEXTS = 1500  # texts of the first training, before every partition trains on all of its own
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 500_000
+SLICE_ROWS = 500  # texts scored at once
 END = 0  # code of the end token
+NO_ID = -2 ** 63  # stands for a missing id inside Python, where NULL would turn ids into floats
 Parameters = dict[str, np.ndarray]
 
 
@@ -246,11 +248,11 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text
     occur in the training texts), train_tokens, base_score (log10 probability
     under add-one word frequencies) and score (log10 probability under the
     language model).  NULL and empty texts are an end token alone.  Ids are
-    integers; rows that repeat an id add up in one result.  Other columns are
+    integers; rows that repeat an id, or have none, add up in one result.  Other columns are
     ignored; without training texts all words are unknown.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"), learn.alias("learn"))
+    texts = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(NO_ID)).alias("id"), F.col(text).alias("text"), learn.alias("learn"))
     training = texts.where("learn").select("id", "text")
     path = work_path(spark, "word-counts")
     count_words(training).write.parquet(path)
@@ -260,22 +262,22 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, lm = WordCodes(), shared.value
-        for batch in batches:
-            ids, sequences, rows, rare = batch["id"].to_numpy(), [], [], []
-            for i, value in enumerate(batch["text"]):
-                codes = words.of_text(value)
-                classes, n, found = lm.look_up(codes)
-                logs = np.log10(n[found] + 1.0)
-                endings = classes[classes >= OWN] - OWN
-                in_class = np.log10(n[found & (classes >= OWN)] + 1.0).sum() - np.log10(lm.class_size[endings]).sum()
-                # No word's code ends in 63, so this row meets no count.
-                rows.append((ids[i], int(ids[i]) * 64 | 63, 1, len(codes), int((n[found] > 0).sum()), logs.sum(), in_class))
-                code, times = np.unique(codes[~found], return_counts=True)
-                rare.append(pd.DataFrame({"id": ids[i], "code": code, "times": times}))
-                sequences.append(classes)
-            out = pd.DataFrame(rows, columns=["id", "code", "times", "n_tokens", "n_known", "base", "score"])
-            out["score"] += log_likelihoods(lm.network, sequences) / np.log(10)
-            yield pd.concat([out, *rare]).fillna(0).astype({"n_tokens": "int64", "n_known": "int64"})
+        # Slices keep few codes in memory beside the batch.
+        for rows in (batch.iloc[at:at + SLICE_ROWS] for batch in batches for at in range(0, len(batch), SLICE_ROWS)):
+            ids, texts = rows["id"].to_numpy(), [words.of_text(t) for t in rows["text"]]
+            lengths, codes = np.array([len(t) for t in texts]), np.concatenate(texts)
+            owner = np.repeat(np.arange(len(texts)), lengths)
+            classes, n, found = lm.look_up(codes)
+            logs, by_ending = np.log10(n + 1.0), classes >= OWN
+            in_class = np.where(by_ending, logs - np.log10(lm.class_size[np.where(by_ending, classes - OWN, 0)]), 0)
+            network = log_likelihoods(lm.network, np.split(classes, np.cumsum(lengths)[:-1])) / np.log(10)
+            yield pd.DataFrame({
+                # Spread over the tasks of the join; no word's code ends in 63, so this row meets no count.
+                "id": ids, "code": ids * 64 | 63, "times": 1, "n_tokens": lengths,
+                "n_known": np.bincount(owner, n > 0, len(texts)).astype(np.int64),
+                "base": np.bincount(owner, logs, len(texts)), "score": np.bincount(owner, in_class, len(texts)) + network})
+            rare = pd.DataFrame({"id": ids[owner[~found]], "code": codes[~found], "times": 1})
+            yield rare.groupby(["id", "code"], as_index=False)["times"].sum().assign(n_tokens=0, n_known=0, base=0.0, score=0.0)
 
     parts = texts.select("id", "text").mapInPandas(
         score, "id bigint, code bigint, times bigint, n_tokens bigint, n_known bigint, base double, score double")
@@ -285,5 +287,5 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text
         F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + rare_log).alias("base"), F.sum(F.col("score") + rare_log).alias("score"))
     return joined.select(
-        F.col("id").alias(doc_id), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        F.nullif("id", F.lit(NO_ID)).alias(doc_id), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * float(np.log10(model.tokens + model.words + 1))).alias("base_score"), "score")
