@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textpulse.sources.tables import work_path
+from textpulse.sources.tables import materialize, work_path
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -219,7 +219,8 @@ def search(index: DataFrame, items: DataFrame, k: int = 10, item_id: str = "item
     frames = spark.range(blocks).select(
         F.col("id").alias("block"), F.lit(DOCUMENTS).alias("term"), nobody.alias("items"), nobody.alias("repeats"),
         F.lit(0).cast("bigint").alias("weight"))
-    wanted = index.join(terms.join(weights, "term").unionByName(frames), "term")
+    # Stored, so that Spark knows its size and need not shuffle the index when it is small.
+    wanted = index.join(materialize(terms.join(weights, "term").unionByName(frames)), "term")
 
     def best(rows: pd.DataFrame) -> pd.DataFrame:
         own = rows["term"] == DOCUMENTS
