@@ -66,7 +66,7 @@ def test_authors(spark, root):
     activity = rows(feed.author_activity_per_window(spark, root), "window_start", "author_id")
     assert [r[1:] for r in activity] == [(1, 2, 1.0), (1, 1, 0.5), (2, 1, 0.5)]
     for _ in range(2):  # the same batch again changes nothing
-        profiles = feed.latest_author_profiles(spark, root, table_path=f"{root}/profiles")
+        profiles = feed.latest_author_profiles(spark, root, store=f"{root}/profiles")
         assert {r.author_id: r.screen_name for r in profiles.collect()} == {1: "one", 2: "two"}
 
 
@@ -88,7 +88,7 @@ def test_files_are_counted_once(spark, scratch):
     lines = [("c/x/1", 1, "a b a"), ("c/x/1", 2, ""), ("c/y/2", 1, "a it's")]
     spark.createDataFrame(lines, "path string, line_no bigint, line string").write.parquet(f"{scratch}/text_lines.parquet")
     for _ in range(2):
-        counts = incremental.word_count_upsert(spark, scratch, ledger_path=f"{scratch}/ledger")
+        counts = incremental.word_count_upsert(spark, scratch, store=f"{scratch}/words")
         assert {r["word"]: r["count"] for r in counts.collect()} == {"a": 3, "b": 1, "it's": 1}
     assert rows(wordcount.approx_distinct_words(spark, scratch)) == [("*", 3, 5), ("x", 2, 3), ("y", 2, 2)]
 

@@ -26,6 +26,7 @@ from textpulse.operators.posts import (
 )
 from textpulse.operators.windows import TREND_WINDOW
 from textpulse.plans import common
+from textpulse.sources.merge import Merge, commit_parts, hash_part, last_commit, merge, parts_of, read_merged
 from textpulse.sources.tables import append_table, materialize, work_path
 from textpulse.sources.topics import publish_messages, text_messages
 
@@ -295,31 +296,25 @@ def author_sessions(spark: SparkSession, root: str, gap: str = "5 minutes") -> D
         "author_id", F.col("first").alias("session_start"), F.col("last").alias("session_end"), "posts")
 
 
-def profile_rows(posts: DataFrame) -> DataFrame:
-    """Latest profile per author from posts carrying the profile fields."""
-    order = F.struct("publish_ts", "message_id")
-    profile = F.struct("screen_name", "name", "followers_count", "verified", "publish_ts", "message_id")
-    return posts.groupBy("author_id").agg(F.max_by(profile, order).alias("p")).select(
-        "author_id", "p.screen_name", "p.name", "p.followers_count", "p.verified",
-        F.col("p.publish_ts").alias("last_seen"), F.col("p.message_id").alias("last_message_id"),
-    )
+PROFILE_SCHEMA = ("author_id bigint, screen_name string, name string, followers_count bigint, verified boolean, "
+                  "last_seen timestamp, last_message_id bigint")
+PROFILE_FIELDS = ["screen_name", "name", "followers_count", "verified", "last_seen", "last_message_id"]
 
 
-def current_profiles(table: DataFrame) -> DataFrame:
-    """Resolve an upserted profile table: the newest row per author wins (ties by message id)."""
-    order = F.struct("last_seen", "last_message_id")
-    row = F.struct("screen_name", "name", "followers_count", "verified", "last_seen")
-    return table.groupBy("author_id").agg(F.max_by(row, order).alias("p")).select(
-        "author_id", "p.screen_name", "p.name", "p.followers_count", "p.verified", "p.last_seen"
-    )
+def upsert_profiles(posts: DataFrame, store: str) -> None:
+    """Merge posts into the stored profiles, one row per author: the newest post wins, ties go to the larger message_id."""
+    rows = posts.select("author_id", "screen_name", "name", "followers_count", "verified",
+                        F.col("publish_ts").alias("last_seen"), F.col("message_id").alias("last_message_id"))
+    newest = F.struct("last_seen", "last_message_id")
+    merge(posts.sparkSession, store, {"profiles": Merge(
+        rows, ["author_id"], [F.max_by(c, newest).alias(c) for c in PROFILE_FIELDS], hash_part("author_id"))})
 
 
-def latest_author_profiles(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Upsert each author's latest profile into a profile table and return the current profiles.
+def latest_author_profiles(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Upsert each author's latest profile into a stored table and return the current profiles.
 
-    Each run appends its per-author latest rows; readers resolve the table
-    with :func:`current_profiles`, so an older post never replaces a newer
-    profile and re-running a batch changes nothing.
+    An older post never replaces a newer profile, and the same batch again
+    changes nothing.
     """
     posts = author_posts(
         spark, root,
@@ -328,9 +323,40 @@ def latest_author_profiles(spark: SparkSession, root: str, table_path: str | Non
         followers_count=payload_field("bigint", "$.user.followers_count"),
         verified=payload_field("boolean", "$.user.verified"),
     )
-    path = table_path or f"{work_path(spark, 'author_profiles')}/profiles"
-    append_table(profile_rows(posts), path)
-    return current_profiles(spark.read.parquet(path))
+    store = store or work_path(spark, "author_profiles")
+    upsert_profiles(posts, store)
+    return read_merged(spark, store, "profiles", PROFILE_SCHEMA).drop("last_message_id")
+
+
+def remaining_posts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge the feed into a stored posts table without the posts that their authors withdrew, and return the table.
+
+    A delete notice names the payload ``id`` of a post in ``delete.status.id``.
+    The store keeps all notices, so a post is left out also when it arrives, or
+    is retried, in a later run than its notice.  Posts and notices of one id are
+    in parts of one number: a run reads and rewrites only the parts it touches.
+    """
+    store = store or work_path(spark, "remaining_posts")
+    checked = validate_messages(common.feed(spark, root)).where(
+        F.col("reason").isNull() | ~F.col("reason").isin("not_json", "not_object", "duplicate_key"))
+    new = materialize(distinct_messages(checked.select(
+        "message_id", payload_field("bigint", "$.id").alias("post_id"), "publish_ts",
+        F.try_variant_get("payload", "$.text", "string").alias("text"),
+        F.try_variant_get("payload", "$.lang", "string").alias("lang"),
+        F.col("reason").isNull().alias("is_post"), payload_field("bigint", "$.delete.status.id").alias("withdrawn"))))
+    posts = new.where("is_post").drop("is_post", "withdrawn")
+    notices = new.where(F.col("withdrawn").isNotNull()).select(F.col("withdrawn").alias("post_id"))
+
+    part = hash_part(F.coalesce("post_id", "message_id"))
+    touched = parts_of(posts, part) | parts_of(notices, hash_part("post_id"))
+    last = last_commit(spark, store)
+    notices = read_merged(spark, store, "notices", notices.schema, touched, last).unionByName(notices).distinct()
+    posts = distinct_messages(read_merged(spark, store, "posts", posts.schema, touched, last).unionByName(posts))
+    # Posts without an id can't be withdrawn; they stay out of the join, where all of them would meet in one task.
+    kept = posts.where(F.col("post_id").isNotNull()).join(notices, "post_id", "left_anti").select(posts.columns).unionByName(
+        posts.where(F.col("post_id").isNull()))
+    commit_parts(spark, store, {"posts": (kept, part, touched), "notices": (notices, hash_part("post_id"), touched)}, last)
+    return read_merged(spark, store, "posts", posts.schema)
 
 
 # --------------------------------------------------------------- sentiment

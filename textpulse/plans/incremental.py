@@ -1,68 +1,50 @@
 """Incremental jobs over arriving text files: running word counts and bulk publishing.
 
-The running word count keeps a *ledger*: each run appends, in one atomic
-Spark write, its word counts and the paths it counted, under a run id.  The
-stored table is the ledger's counts summed by word; a path already in the
-ledger is never counted again, so a repeated or restarted run adds nothing
-twice (a failed write commits no files).
+The running word count is a store of two tables: ``words`` has one row per
+word, ``files`` one per counted file.  Each run changes both in one commit, so a
+file is counted once, however often a run is stopped and repeated.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.operators.words import count_words
 from textpulse.plans import common
 from textpulse.plans.wordcount import input_lines
-from textpulse.sources.tables import materialize, read_if_exists, work_path
+from textpulse.sources.merge import Merge, hash_part, merge, read_merged
+from textpulse.sources.tables import materialize, work_path
 from textpulse.sources.topics import publish_messages, text_messages
 
-LEDGER_SCHEMA = "kind string, word string, count bigint, path string, run string"
-
-
-def _ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    found = read_if_exists(spark, ledger_path, LEDGER_SCHEMA)
-    return found if found is not None else spark.createDataFrame([], LEDGER_SCHEMA)
+WORDS_SCHEMA = "word string, count bigint"
+FILES_SCHEMA = "path string, lines bigint"
 
 
-def counted_paths(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """Paths already counted into the running table."""
-    return _ledger(spark, ledger_path).where(F.col("kind") == "path").select("path").distinct()
+def counted_files(spark: SparkSession, store: str) -> DataFrame:
+    """Files already counted, with their number of lines."""
+    return read_merged(spark, store, "files", FILES_SCHEMA)
 
 
-def upsert_word_counts(lines: DataFrame, ledger_path: str) -> int:
-    """Add the word counts of files not yet counted to the running table; return files added."""
-    spark = lines.sparkSession
-    fresh = lines.join(counted_paths(spark, ledger_path), "path", "left_anti")
-    run = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    counts = count_words(fresh).select(F.lit("count").alias("kind"), "word", "count",
-                                       F.lit(None).cast("string").alias("path"))
-    paths = fresh.select("path").distinct().select(
-        F.lit("path").alias("kind"), F.lit(None).cast("string").alias("word"), F.lit(None).cast("bigint").alias("count"),
-        "path",
-    )
-    entries = counts.unionByName(paths).withColumn("run", F.lit(run))
-    entries.write.mode("append").partitionBy("run").parquet(ledger_path)
-    return spark.read.parquet(ledger_path).where((F.col("run") == run) & (F.col("kind") == "path")).count()
+def running_word_counts(spark: SparkSession, store: str) -> DataFrame:
+    """The stored table: one row per word with its count over all files so far."""
+    return read_merged(spark, store, "words", WORDS_SCHEMA)
 
 
-def running_word_counts(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """The stored table: word and its count summed over every run."""
-    return _ledger(spark, ledger_path).where(F.col("kind") == "count").groupBy("word").agg(
-        F.sum("count").cast("bigint").alias("count")
-    )
+def upsert_word_counts(lines: DataFrame, store: str) -> None:
+    """Add the word counts of files not yet counted to the stored table."""
+    fresh = lines.join(counted_files(lines.sparkSession, store), "path", "left_anti")
+    files = fresh.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
+    merge(lines.sparkSession, store, {
+        "words": Merge(count_words(fresh), ["word"], [F.sum("count").alias("count")], hash_part("word")),
+        "files": Merge(files, ["path"], [F.max("lines").alias("lines")], hash_part("path"))})
 
 
-def word_count_upsert(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
+def word_count_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge the text files of ``root`` into a running word-count table and return it; files counted before add nothing."""
-    ledger = ledger_path or f"{work_path(spark, 'word_count_upsert')}/ledger"
-    lines = common.text_lines(spark, root).select("path", "line")
-    upsert_word_counts(lines, ledger)
-    return running_word_counts(spark, ledger)
+    store = store or work_path(spark, "word_count_upsert")
+    upsert_word_counts(common.text_lines(spark, root).select("path", "line"), store)
+    return running_word_counts(spark, store)
 
 
 def files_to_topic(spark: SparkSession, root: str, topic_dir: str | None = None,
