@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Observation
 
 from textpulse.operators.graph import connected_components, pagerank, tree_roots
+from textpulse.operators import language
 from textpulse.operators.language import entity_mentions
 from textpulse.plans import analysis, feed, incremental, trends, wordcount
 from textpulse.sources.schemas import MESSAGE_SCHEMA
@@ -86,12 +87,31 @@ def test_word_jobs_read_files_and_report_metrics(spark, scratch):
         assert incremental.files_to_topic(spark, scratch, topic_dir=f"{scratch}/topic", files=files).count() == 2
 
 
-def test_names_of_any_length_and_spelling(spark):
-    texts = spark.createDataFrame([(1, "Met Anna-Lena de la Cruz, then Yahoo! (not Yahoo) in St. Ives")], "message_id long, text string")
-    names = spark.createDataFrame([(n, "OTHER") for n in ("Anna-Lena de la Cruz", "Cruz", "Yahoo!", "St. Ives", "!")],
-                                  "name string, type string")
-    found = entity_mentions(texts, names).orderBy("begin_offset").collect()
-    assert [(r.begin_offset, r.name) for r in found] == [(4, "Anna-Lena de la Cruz"), (31, "Yahoo!"), (53, "St. Ives")]
+def mentions_by_hand(text, names):
+    """(offset in UTF-16 units, name) from left to right, the longest name at each place."""
+    found, at = [], 0
+    while at < len(text):
+        fits = [n for n in names if text.startswith(n, at) and not text[at - 1:at].isalnum() and not text[at + len(n):][:1].isalnum()]
+        if fits:
+            name = max(fits, key=len)
+            found.append((len(text[:at].encode("utf-16-le")) // 2, name))
+        at += len(name) if fits else 1
+    return found
+
+
+@pytest.mark.parametrize("broadcast", [language.BROADCAST_NAMES, 0])
+def test_names_of_any_length_and_spelling(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(language, "BROADCAST_NAMES", broadcast)
+    names = ["Anna-Lena de la Cruz", "Cruz", "Yahoo!", "St. Ives", ".NET", "C++", "New York", "New York Times", "York Times Square",
+             "!?", "\U0001f600", "a.b|c", "\\E", "Bo Li"]
+    texts = ["Met Anna-Lena de la Cruz, then Yahoo! (not Yahoo) in St. Ives", "ASP.NET, .NET and Yahoo!x", "C++ \U0001f600 C++11 .NET",
+             "New York Times Square New York Timeses", "no!? !? a.b|c axb|c \\E", "", None, "Bo  Li\nBo Li Bo LiBo Li",
+             "\U0001d400Cruz \U0001f600Cruz Cruz" + " long" * 5000]
+    found = entity_mentions(spark.createDataFrame(list(enumerate(texts)), "message_id long, text string"),
+                            spark.createDataFrame([(n, n.lower()) for n in names], "name string, type string")).collect()
+    assert all(r.type == r.name.lower() for r in found)
+    assert sorted((r.message_id, r.begin_offset, r.name) for r in found) == [
+        (i, *m) for i, text in enumerate(texts) for m in mentions_by_hand(text or "", names)]
 
 
 def test_threads_end_on_cycles(spark):

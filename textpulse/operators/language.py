@@ -17,9 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions.patterns import LETTER_DIGIT_RUN, TOKEN
+from textpulse.sources.tables import materialize
 
 TOKEN_STRUCT = "struct<pos:int,token:string,tag:string,begin_offset:int>"
 ENTITY_STRUCT = "struct<begin_offset:int,name:string,type:string>"
+# What a name can be looked up by: a run of letters and digits, or one other character.
+NAME_WORD = LETTER_DIGIT_RUN + r"|[^\p{L}\p{N}\s]"
+# Longest list of names to broadcast; at 100 bytes a name about 100 MB.
+BROADCAST_NAMES = 1_000_000
 
 
 def utf16_length(col: Column) -> Column:
@@ -27,7 +32,7 @@ def utf16_length(col: Column) -> Column:
     return (F.octet_length(F.encode(col, "UTF-16BE")) / 2).cast("int")
 
 
-def explode_matches(texts: DataFrame, id_col: str, text_col: str, pattern: str,
+def explode_matches(texts: DataFrame, id_col: str, text_col: str, pattern: str | Column,
                     with_offsets: bool = True, keep: list[str] | None = None) -> DataFrame:
     """One row per regex match in each text: id, pos (from 0), token[, begin_offset, gap].
 
@@ -38,7 +43,8 @@ def explode_matches(texts: DataFrame, id_col: str, text_col: str, pattern: str,
     Texts that are NULL or have no match yield no rows.
     """
     keep = keep or []
-    tokens = F.regexp_extract_all(F.col(text_col), F.lit(pattern), 0)
+    pattern = F.lit(pattern)
+    tokens = F.regexp_extract_all(F.col(text_col), pattern, 0)
     if not with_offsets:
         return texts.select(id_col, *keep, F.posexplode(tokens).alias("pos", "token"))
     gaps = F.split(F.col(text_col), pattern, -1)
@@ -113,62 +119,58 @@ def score_sentiment(posts: DataFrame, sentiment_lexicon: DataFrame, id_col: str
         polarity(F.col("weight")).alias("sentiment"))
 
 
+def names_by_word(gazetteer: DataFrame) -> DataFrame:
+    """Each name under one word to look it up by: word, name, type, pattern (the name as a regular expression).
+
+    The word is the name's longest run of letters and digits, which few texts
+    hold by chance; a name without any stands under its first character.
+    """
+    runs = F.regexp_extract_all("name", F.lit(LETTER_DIGIT_RUN), 0)
+    longest = F.array_max(F.transform(runs, lambda run: F.struct(F.length(run).alias("n"), run.alias("run"))))["run"]
+    return gazetteer.where(F.length("name") > 0).select(
+        F.coalesce(longest, F.substring("name", 1, 1)).alias("word"), "name", "type",
+        F.regexp_replace("name", r"([^\p{L}\p{N}])", r"\\$1").alias("pattern"))
+
+
+def named_texts(texts: DataFrame, gazetteer: DataFrame, id_col: str, text_col: str, keep: list[str]) -> DataFrame:
+    """Texts that hold gazetteer names, with an array ``names`` of these (name, type, pattern).
+
+    Each distinct word of a text looks up its names, and the rest of a name is
+    checked in place.  Lists of up to BROADCAST_NAMES names are broadcast, and texts
+    stay where they are.  For longer lists only words and ids are joined, from a
+    staged copy of the texts, and the names found come back to the texts.
+    """
+    names = names_by_word(gazetteer)
+    words = F.explode(F.array_distinct(F.regexp_extract_all(text_col, F.lit(NAME_WORD), 0))).alias("word")
+    found = F.collect_set(F.struct("name", "type", "pattern")).alias("names")
+    if gazetteer.limit(BROADCAST_NAMES + 1).count() <= BROADCAST_NAMES:
+        held = texts.select(id_col, *keep, text_col, words).join(F.broadcast(names), "word").where(
+            F.contains(text_col, "name"))
+        return held.groupBy(id_col, *keep).agg(F.first(text_col).alias(text_col), found)
+    staged = materialize(texts.select(id_col, *keep, text_col))
+    listed = staged.select(id_col, words).join(names, "word").groupBy(id_col).agg(found)
+    return staged.join(listed, id_col).withColumn(
+        "names", F.filter("names", lambda n: F.contains(F.col(text_col), n["name"]))).where(F.size("names") > 0)
+
+
 def entity_mentions(posts: DataFrame, gazetteer: DataFrame, id_col: str = "message_id",
                     text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Gazetteer mentions: id, begin_offset, name, type (longest match first, no overlap).
 
-    A name is looked up from its first to its last run of letters and digits,
-    whatever stands between its runs; characters before and after them must
-    match too.  As many runs are joined as the gazetteer's longest name has.
-    A match never starts or ends inside a word; a name without letters and
-    digits is never found.  The greedy left-to-right choice is made per text
-    with an ``aggregate`` over its (few) sorted candidates.
+    A mention has no letter or digit right before or after it.  The names that a
+    text holds become one pattern, longest first, which finds the mentions from
+    left to right.
     """
     keep = keep or []
-    core = F.regexp_extract("name", r"(?s)^[^\p{L}\p{N}]*(.*?)[^\p{L}\p{N}]*$", 1)
-    names = gazetteer.select(
-        F.col("name").alias("_name"), "type", core.alias("_core"),
-        F.regexp_extract("name", r"(?s)^([^\p{L}\p{N}]*)", 1).alias("_before"),
-        F.regexp_extract("name", r"(?s)([^\p{L}\p{N}]*)$", 1).alias("_after")).where(F.col("_core") != "")
-    longest = names.agg(F.max(F.regexp_count("_name", F.lit(LETTER_DIGIT_RUN)))).first()[0] or 1
-    runs = explode_matches(posts, id_col, text_col, LETTER_DIGIT_RUN, keep=keep)
-    ahead = F.collect_list(F.struct(F.concat("gap", "token").alias("piece"), "next_gap")).over(
-        Window.partitionBy(id_col).orderBy("pos").rowsBetween(1, max(1, longest - 1)))
-    phrases = F.transform(F.sequence(F.lit(0), F.least(F.size("_ahead"), F.lit(longest - 1))), lambda n: F.struct(
-        (n + 1).alias("n"), F.concat("token", F.array_join(F.slice(F.col("_ahead.piece"), 1, n), "")).alias("name"),
-        F.when(n == 0, F.col("next_gap")).otherwise(F.get("_ahead.next_gap", n - 1)).alias("next_gap")))
-    candidates = runs.withColumn("_ahead", ahead).select(
-        id_col, *keep, "pos", "begin_offset", "gap", F.explode(phrases).alias("c"))
-    hits = candidates.join(names, F.col("c.name") == F.col("_core"), "inner").where(
-        F.col("gap").endswith(F.col("_before")) & F.col("c.next_gap").startswith(F.col("_after"))
-    ).select(
-        id_col, *keep, F.struct(
-            F.col("pos").alias("pos"), (-F.col("c.n")).alias("neg_len"), (-F.length("_name")).alias("neg_chars"),
-            F.col("c.n").alias("n"), (F.col("begin_offset") - utf16_length(F.col("_before"))).cast("int").alias("begin_offset"),
-            F.col("_name").alias("name"), F.col("type").alias("type"),
-        ).alias("m")
-    )
-    # Sorted by position, then longest first; keep a candidate when it starts
-    # at or after the end of the last kept mention.
-    chosen = hits.groupBy(id_col, *keep).agg(F.sort_array(F.collect_list("m")).alias("ms")).select(
-        id_col, *keep,
-        F.aggregate(
-            "ms",
-            F.struct(F.lit(0).alias("next"), F.array().cast(f"array<{ENTITY_STRUCT}>").alias("out")),
-            lambda acc, m: F.when(
-                m["pos"] >= acc["next"],
-                F.struct(
-                    (m["pos"] + m["n"]).alias("next"),
-                    F.array_append(acc["out"], F.struct(
-                        m["begin_offset"].alias("begin_offset"), m["name"].alias("name"), m["type"].alias("type")
-                    ).cast(ENTITY_STRUCT)).alias("out"),
-                ),
-            ).otherwise(acc),
-        )["out"].alias("entities"),
-    )
-    return chosen.select(id_col, *keep, F.explode("entities").alias("e")).select(
-        id_col, *keep, "e.begin_offset", "e.name", "e.type"
-    )
+    held = named_texts(posts, gazetteer, id_col, text_col, keep)
+    longest_first = F.transform(F.array_sort(F.transform(
+        "names", lambda n: F.struct((-F.length(n["name"])).alias("order"), n["pattern"].alias("pattern")))), lambda n: n["pattern"])
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(longest_first, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    types = F.map_from_entries(F.transform("names", lambda n: F.struct(n["name"], n["type"])))
+    found = explode_matches(held.withColumn("_pattern", pattern).withColumn("_types", types), id_col, text_col,
+                            F.col("_pattern"), keep=[*keep, "_types"])
+    return found.select(id_col, *keep, "begin_offset", F.col("token").alias("name"),
+                        F.element_at("_types", F.col("token")).alias("type"))
 
 
 def mention_sentiment(posts: DataFrame, gazetteer: DataFrame, sentiment_lexicon: DataFrame, reach: int = 5,
