@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.operators import language
+from textpulse.operators.context_tags import tag_in_context
 from textpulse.plans import common
 from textpulse.sources.tables import load_table, materialize
 
@@ -30,6 +31,12 @@ def tag_tokens(spark: SparkSession, root: str) -> DataFrame:
     return language.tag_tokens(common.posts(spark, root), common.tag_lexicon(spark, root))
 
 
+def tag_tokens_in_context(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Tokens of every post, tagged by their sentence instead of the lexicon alone; ``model_path`` keeps the model for reuse."""
+    return tag_in_context(common.posts(spark, root).select("message_id", "text"), load_table(spark, root, "tag_lexicon"),
+                          model_path)
+
+
 def terms_by_tag(spark: SparkSession, root: str) -> DataFrame:
     """Two rows per post: its NOUN list and its ADJ list (text order, duplicates kept)."""
     return language.terms_by_tag(common.posts(spark, root), common.tag_lexicon(spark, root))
