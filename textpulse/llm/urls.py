@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from textpulse.operators.graph import connected_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+NAMED_REFERENCES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -40,20 +41,35 @@ def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataF
             html, F.lit(r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"), 0),
             lambda t: F.regexp_extract(t, r"(?is)\burl\s*=\s*[\"']?([^\"'>\s]+)", 1)))
     found = pages.where(F.col(html).rlike(r"(?i)canonical|refresh")).select(
-        page.alias("a"), F.explode(tags).alias("to")).where(F.col("to") != "").withColumn(
-        "to", F.replace("to", F.lit("&amp;"), F.lit("&")))
+        page.alias("a"), F.explode(tags).alias("to")).where(F.col("to") != "").withColumn("to", decode_references(F.col("to")))
     site = F.regexp_extract("a", r"(?s)^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract("a", r"(?s)^(.*?://[^/?#]*(?:/[^?#]*(?=/))?)", 1)
     target = (F.when(F.col("to").contains("://"), F.col("to"))
               .when(F.col("to").startswith("//"), F.concat(F.regexp_extract("a", r"^([^/]*)//", 1), F.col("to")))
               .when(F.col("to").startswith("/"), F.concat(site, F.col("to")))
               .otherwise(F.concat(folder, F.lit("/"), F.col("to"))))
-    return found.select(without_fragment(F.col("a")).alias("a"), without_fragment(target).alias("b"))
+    return found.select(resource(F.col("a")).alias("a"), resource(target).alias("b"))
 
 
-def without_fragment(url: Column) -> Column:
-    """The URL up to its first ``#``."""
-    return F.substring_index(url, "#", 1)
+def decode_references(text: Column) -> Column:
+    """Text with its numbered character references and the five of XML decoded; others stay as they are."""
+    reference = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|amp|lt|gt|quot|apos);"
+    named = F.create_map(*(F.lit(x) for pair in NAMED_REFERENCES.items() for x in pair))
+
+    def character(found: Column) -> Column:
+        digits = F.regexp_extract(found, "^&#[xX]?([0-9a-fA-F]+);$", 1)
+        code = F.when(found.rlike("^&#[xX]"), digits).otherwise(F.hex(digits.try_cast("bigint")))
+        valid = F.conv(code, 16, 10).cast("bigint").between(1, 0xD7FF) | F.conv(code, 16, 10).cast("bigint").between(0xE000, 0x10FFFF)
+        return F.coalesce(named[found], F.when(valid, F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")), found)
+
+    found = F.transform(F.regexp_extract_all(text, F.lit(reference), 0), character)
+    return F.array_join(F.zip_with(F.split(text, reference, -1), F.concat(found, F.array(F.lit(""))), lambda text, char: F.concat(text, char)), "")
+
+
+def resource(url: Column) -> Column:
+    """A URL as a node of the link graph: up to its first ``#``, scheme and host in lower case."""
+    site = F.regexp_extract(url, r"(?s)^([^/?#]*://[^/?#]*)", 1)
+    return F.concat(F.translate(site, UPPER, LOWER), F.substring_index(F.substring(url, F.length(site) + 1, F.length(url)), "#", 1))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -86,8 +102,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     key = F.coalesce(F.col(url), F.lit(""))
     links = alias_links(pages, url, html)
     if redirects is not None:
-        links = links.unionByName(redirects.select(without_fragment(F.col("a")).alias("a"),
-                                                   without_fragment(F.col("b")).alias("b")))
+        links = links.unionByName(redirects.select(resource(F.col("a")).alias("a"), resource(F.col("b")).alias("b")))
     groups = connected_components(links)
     own = match_rules(pages.select(key.alias("url")).distinct(), rules)
     group_rules = match_rules(groups.select(F.col("node").alias("url")), rules)
@@ -96,7 +111,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     by_alias = groups.join(decided, "component").select("node", F.when(F.col("allowed"), "allow").otherwise("block").alias(
         "alias_action"))
     base = pages.drop("host", "path", "rule", "verdict")
-    judged = base.join(own.select(F.col("url").alias("_own"), "rule", "action"), key == F.col("_own"), "left").join(
-        by_alias, without_fragment(key) == F.col("node"), "left")
-    return judged.select(*base.columns, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"), "rule",
+    # A page's columns travel in one struct, where their names can't clash.
+    packed = base.select(F.struct("*").alias("page"), key.alias("url"))
+    judged = packed.join(own, "url", "left").join(by_alias, resource(F.col("url")) == F.col("node"), "left")
+    return judged.select("page.*", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "rule",
                          F.coalesce("action", "alias_action", F.lit("allow")).alias("verdict"))
