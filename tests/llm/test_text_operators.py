@@ -23,7 +23,7 @@ from textpulse.llm.mixing import mix_sources, tilted_rates
 from textpulse.llm.near_duplicates import near_duplicate_groups
 from textpulse.llm.recurrent_lm import log_likelihoods, new_parameters, score_documents, train
 from textpulse.llm.toxicity import fit_toxicity, score_toxicity
-from textpulse.llm.urls import judge_urls
+from textpulse.llm.urls import decode_references, judge_urls
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 DOCS = "doc_id long, text string, source string, score string"
@@ -77,6 +77,14 @@ def test_article_text():
     assert [main_text(p) for p in (None, "", "<p></p>", "<p>Hi</p>", "a < b")] == ["", "", "", "Hi", "a < b"]
 
 
+def test_markup_inside_words_and_odd_attributes():
+    assert main_text("<p>un<!-- -->believ<script>x()</script>able</p>") == "unbelievable"
+    assert main_text("<p title=don't>First</p><p>Second it's</p>") == "First Second it's"
+    assert main_text("<article><p title='a > b' id=x>Up</p><div class='share-price'>12 EUR</div><div class='ad ad-slot-3'>Buy</div>"
+                     "<div class='share-buttons'>Tell</div></article>") == "Up 12 EUR"
+    assert main_text("<p " + "a=\"b\" " * 5000) == "<p " + ("a=\"b\" " * 5000).strip()  # a tag that never ends
+
+
 def test_text_beside_article_markup():
     body = "long words here " * 8
     assert main_text(f"<div>{body}</div><article><h3>Teaser</h3></article><p>Legal</p>") == body + "Teaser"
@@ -119,6 +127,22 @@ def test_url_verdicts_reach_aliases(spark):
     assert {got[i][3] for i in (8, 9, 10)} == {"allow"}  # one of the group is allowed, which outweighs the block
 
 
+def test_aliases_in_any_spelling_and_pages_with_clashing_columns(spark):
+    link = '<link rel=canonical href="{}">'
+    pages = spark.createDataFrame([
+        (1, "HTTP://Mirror.Example/1", link.format("http://bad.example/x?a=1&amp;b=&#50;"), "kept", 1),
+        (2, "http://mirror.example/1#top", None, None, 2), (3, "http://other.example/", link.format("&#x68;ttp://MIRROR.example&#47;1"), None, 3),
+        (4, "http://mirror.example/I", link.format("http://x.example/&copy;&#0;&#x1F600;"), None, 4)],
+        "page_id long, url string, html string, action string, node int")
+    rules = spark.createDataFrame([("block", "bad.example", "/")], "action string, host string, path string")
+    got = {r.page_id: r for r in judge_urls(pages, rules).collect()}
+    assert [got[i].verdict for i in (1, 2, 3, 4)] == ["block", "block", "block", "allow"]
+    assert (got[1].action, got[1].node, got[1].host) == ("kept", 1, "mirror.example")
+    texts = ["&#x1F600;&#65;&amp;#65;&copy;&#0;&#xD800;", "", "plain"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(decode_references(F.col("t"))).collect()
+    assert [r[0] for r in found] == ["\U0001f600A&#65;&copy;&#0;&#xD800;", "", "plain"]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(2)
     rows = [(i, " ".join("w" * rng.randint(1, 40)), rng.choice(["a", "b", "b", "b", None]), None) for i in range(600)]

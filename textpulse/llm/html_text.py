@@ -21,12 +21,17 @@ WINDOW = 3  # lines per block, and empty lines in a gap
 SURGE = 80  # weight of a window that marks an article: characters outside links, and as much again for article markup
 HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>",
                     re.I | re.S)
-TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
+# A quote opens a value only right after "=".
+TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 FURNITURE = frozenset("nav footer aside form menu button select dialog".split())
 # Words in a class, id or role of what stands amid an article without ending it.
 INSERTS = frozenset("""ad ads advert adverts advertisement advertising banner newsletter notice notices popup promo promoted promotion
     share sharing social sponsor sponsored subscribe signup widget""".split())
+# Words that say nothing about what an element holds; any other word beside one of INSERTS means content, as in "share-price".
+LAYOUT = frozenset("""area bar block bottom box button buttons center column container content desktop form frame group holder icon icons
+    inline inner item label left link links list main mid middle mobile module outer panel placeholder right row section side slot space
+    text title top unit wrap wrapper zone""".split())
 # Words in a class, id or role that mark the page around the article.
 SURROUNDINGS = frozenset("""breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer gdpr
     header masthead menu modal nav navbar navigation related replies reply search sidebar toolbar""".split())
@@ -41,8 +46,10 @@ def _gap_after(name: str, attributes: str, in_article: bool) -> int | None:
         return WINDOW
     if name in ("html", "body", "main", "article") and "comment" not in attributes:
         return None
-    words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-    return WINDOW if words & SURROUNDINGS else 0 if words & INSERTS else None
+    names = [set(re.findall("[a-z]+", name)) for m in NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split()]
+    if any(words & SURROUNDINGS for words in names):
+        return WINDOW
+    return 0 if any(words & INSERTS and words <= INSERTS | LAYOUT for words in names) else None
 
 
 def _end_of(tags: list[re.Match], at: int, name: str) -> int | None:
@@ -84,7 +91,7 @@ def _wraps_article(tags: list[re.Match], at: int, end: int, unlinked: list[int],
 
 def lines_of(page: str) -> list[tuple[str, int, bool]]:
     """Lines of a page as (text, characters outside links, inside article markup); gaps are empty lines."""
-    page = HIDDEN.sub(" ", page)
+    page = HIDDEN.sub("", page)
     tags = list(TAG.finditer(page))
     before: list[int] = []
     last = max((i for i, t in enumerate(tags) if not t[1] and t[2].lower() in ("article", "main")
