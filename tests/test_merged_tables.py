@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from textpulse.plans import feed, incremental
+from textpulse.plans import custom, feed, incremental
 from textpulse.sources import merge as merging
 from textpulse.sources.merge import Merge, hash_part, last_commit, merge, read_merged
 from textpulse.sources.schemas import ADJ_TABLE, MESSAGE_SCHEMA, NOUN_TABLE
@@ -129,3 +132,32 @@ def test_withdrawn_posts_are_gone_in_any_order_of_runs(spark, scratch):
     for n, order in enumerate([(0, 1, 2), (1, 2, 0), (2, 1, 0)]):
         found = [feed.remaining_posts(spark, roots[i], f"{scratch}/store{n}") for i in (*order, order[0])][-1]
         assert sorted((r.message_id, r.post_id, r.text) for r in found.collect()) == [(2, 11, "b"), (3, None, "c"), (4, None, "d")]
+
+
+def test_each_distinct_text_is_asked_about_once(spark, scratch):
+    os.makedirs(f"{scratch}/calls")
+    roots = [write_feed(spark, f"{scratch}/{i}", [message(m, m, {"text": t, "lang": "en"}) for m, t in day]) for i, day in enumerate(
+        [[(1, "a"), (2, "a"), (2, "a"), (3, "flaky"), (4, "down")], [(2, "a"), (5, "a"), (6, "A"), (7, "")]])]
+
+    def call(folder, text):
+        """A made-up service: fails on the first call about 'flaky', and about 'down' until that is switched on."""
+        before = len([name for name in os.listdir(folder) if name.startswith(f"{text}-")])
+        open(f"{folder}/{text}-{uuid.uuid4().hex}", "w").close()
+        if text == "flaky" and not before or text == "down" and not os.path.exists(f"{folder}/on"):
+            raise OSError("no answer")
+        return {"nouns": [text], "adjs": [], "sentiment": 0.5}
+
+    def run(day):
+        found = custom.annotate_new_texts(spark, roots[day], f"{scratch}/store", lambda: f"{scratch}/calls", call, attempts=2, wait=0.1)
+        calls = Counter(name.rsplit("-", 1)[0] for name in os.listdir(f"{scratch}/calls") if "-" in name)
+        return {r.text: (r.posts, r.nouns, r.sentiment, r.error) for r in found.collect()}, calls
+
+    first, calls = run(0)
+    assert first == {"a": (2, ["a"], 0.5, None), "flaky": (1, ["flaky"], 0.5, None), "down": (1, None, None, "OSError: no answer")}
+    assert calls == {"a": 1, "flaky": 2, "down": 2}
+    open(f"{scratch}/calls/on", "w").close()
+    second, calls = run(1)
+    assert second == first | {"a": (3, ["a"], 0.5, None), "A": (1, ["A"], 0.5, None), "": (1, [""], 0.5, None),
+                              "down": (1, ["down"], 0.5, None)}
+    assert calls == {"a": 1, "flaky": 2, "down": 3, "A": 1, "": 1}
+    assert run(1) == run(0) == (second, calls)

@@ -7,6 +7,7 @@ sees one batch or one row at a time, never a whole table.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -54,14 +55,16 @@ def _parse_schema(df: DataFrame, ddl: str) -> StructType:
 
 def map_with_client(df: DataFrame, make_client: Callable[[], Any], call: Callable[[Any, Any], Any],
                     input_col: str, keep: list[str], result_type: str, max_in_flight: int = 20,
-                    on_error: str = "capture") -> DataFrame:
+                    on_error: str = "capture", attempts: int = 1, wait: float = 1.0) -> DataFrame:
     """Call a client per row: set up once per partition, at most ``max_in_flight`` calls at once.
 
     ``make_client()`` runs once per partition (for example to open a
     connection or load a model); ``call(client, value)`` runs per row on a
     bounded thread pool.  With ``on_error="capture"`` a failing row gets
     NULL ``result`` and the error text in ``error``; with ``"raise"`` the
-    task fails.  Output: ``keep`` columns, ``result`` and ``error``.
+    task fails.  A failing call is made up to ``attempts`` times, after waits of
+    ``wait`` seconds, then twice as long, and so on.  Output: ``keep`` columns,
+    ``result`` and ``error``.
     """
     if on_error not in ("capture", "raise"):
         raise ValueError("on_error must be 'capture' or 'raise'")
@@ -76,12 +79,16 @@ def map_with_client(df: DataFrame, make_client: Callable[[], Any], call: Callabl
         client = make_client()
 
         def safe(value):
-            try:
-                return call(client, value), None
-            except Exception as exc:
-                if on_error == "raise":
-                    raise
-                return None, f"{type(exc).__name__}: {exc}"
+            for attempt in range(attempts):
+                try:
+                    return call(client, value), None
+                except Exception as exc:
+                    if attempt + 1 < attempts:
+                        time.sleep(wait * 2 ** attempt)
+                    elif on_error == "raise":
+                        raise
+                    else:
+                        return None, f"{type(exc).__name__}: {exc}"
 
         with ThreadPoolExecutor(max_workers=max_in_flight) as pool:
             for pdf in batches:
