@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from textpulse.operators.checks import differing_counts
 from textpulse.plans import analysis, custom, feed, incremental, trends, wordcount
 from textpulse.sources.schemas import MESSAGE_SCHEMA
 from textpulse.sources.tables import SchemaMismatchError, checked_append
@@ -108,3 +109,22 @@ def test_nouns_that_rise_together_are_one_topic(spark, root):
         ["storm flood roof"] * 5 + ["storm"] * 3 + ["goal team"] * 5 + ["team"] * 6 + ["rare"])], "event_feed")
     found = rows(trends.trending_topics(spark, root), "topic")
     assert [r[1:] for r in found] == [("goal", ["goal"], 5), ("storm", ["storm", "flood", "roof"], 8), ("team", ["team"], 11)]
+
+
+def test_differences_between_two_trend_tables(spark, root, scratch):
+    write_feed(spark, f"{scratch}/retries", [(0, "dog dog good", {}), (5, "dog dog good", {}), (40, "dog dog good", {}), (41, "cat", {})])
+    spark.read.parquet(f"{root}/tag_lexicon.parquet").write.parquet(f"{scratch}/retries/tag_lexicon.parquet")
+    found = rows(trends.trend_table_diff(spark, f"{scratch}/retries"), "date", "noun")
+    assert [(r[0].second, *r[1:]) for r in found] == [(0, "dog", 4, 2), (30, "dog", 2, None)]
+    with pytest.raises(AssertionError):
+        trends.trend_table_diff(spark, f"{scratch}/retries", fail=True)
+
+    def table(*data):
+        return spark.createDataFrame(data, "noun string, count bigint")
+
+    old, new = table(("a", 1), ("b", 2), (None, 3), ("d", 1), ("d", 1)), table((None, 4), ("B", 2), ("a", 1), ("d", 2))
+    assert set(rows(differing_counts(old, new, ["noun"]), "noun")) == {("b", 2, None), ("B", None, 2), (None, 3, 4)}
+    assert set(rows(differing_counts(new, old, ["noun"]), "noun")) == {("b", None, 2), ("B", 2, None), (None, 4, 3)}
+    assert differing_counts(old, old.repartition(3), ["noun"], fail=True).count() == 0
+    with pytest.raises(SchemaMismatchError):
+        differing_counts(old, new.withColumn("count", new["count"].cast("int")), ["noun"])

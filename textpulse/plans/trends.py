@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textpulse.operators.checks import differing_counts
 from textpulse.operators.graph import connected_components
 from textpulse.operators.language import is_clean_noun, tag_tokens
 from textpulse.operators.posts import payload_field
@@ -101,6 +102,21 @@ def noun_trends(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     return rows
 
 
+def trend_table_diff(spark: SparkSession, root: str, fail: bool = False) -> DataFrame:
+    """What changes in the noun table if publisher retries count once: date, noun, old_count, new_count.
+
+    A retry is a post with exactly the payload of an earlier one under a new
+    message_id.  Any two trend tables can be compared with
+    :func:`textpulse.operators.checks.differing_counts`.
+    """
+    posts = materialize(common.posts(spark, root, extra={"payload_hash": F.sha2("value", 256)}).drop("lang"))
+    first = F.min(F.struct("publish_ts", "message_id", "text")).alias("post")
+    once = posts.groupBy("payload_hash").agg(first).select("post.*")
+    lexicon = common.tag_lexicon(spark, root)
+    old, new = (materialize(trend_table_rows(dated(term_counts(some, lexicon)), "NOUN")) for some in (posts, once))
+    return differing_counts(old, new, ["date", "noun"], fail=fail)
+
+
 def adjective_trends(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Adjective branch alone, appended to an adj table (created when missing); returns this run's rows."""
     path = f"{out_dir or work_path(spark, 'adjective_trends')}/adj"
