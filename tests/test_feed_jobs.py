@@ -128,3 +128,28 @@ def test_differences_between_two_trend_tables(spark, root, scratch):
     assert differing_counts(old, old.repartition(3), ["noun"], fail=True).count() == 0
     with pytest.raises(SchemaMismatchError):
         differing_counts(old, new.withColumn("count", new["count"].cast("int")), ["noun"])
+
+
+def test_words_per_window_of_any_message(spark, scratch):
+    lines = [(1, 5, "x it's x"), (1, 5, "x it's x"), (2, 59, "x"), (3, 60, "x {"), (4, 61, "")]
+    spark.createDataFrame([(i, START + dt.timedelta(seconds=s), None, None, line) for i, s, line in lines],
+                          MESSAGE_SCHEMA).write.parquet(f"{scratch}/feed_messages.parquet")
+    for run in (1, 2):
+        found = rows(wordcount.windowed_word_count(spark, scratch, path=f"{scratch}/words"), "window_timestamp", "word")
+        assert [(w, n, t.minute * 60 + t.second) for w, n, t in found] == [("it's", 1, 5), ("x", 3, 5), ("x", 1, 60)]
+        assert spark.read.parquet(f"{scratch}/words").count() == 3 * run
+
+
+def test_nouns_by_window_rank_rise_and_own_time(spark, root):
+    made = {"created_at": "Mon Mar 04 09:00:31 +0900 2024"}
+    write_feed(spark, f"{root}/more", [(0, "cat dog", {}), (1, "cat", made), *((30 + i, "dog", {}) for i in range(6)), (70, "cat", {})])
+    spark.read.parquet(f"{root}/tag_lexicon.parquet").write.parquet(f"{root}/more/tag_lexicon.parquet")
+    ranked = rows(trends.top_nouns_per_window(spark, f"{root}/more", k=1), "date")
+    assert [(r[0].minute * 60 + r[0].second, *r[1:]) for r in ranked] == [(0, 1, "cat", 2), (30, 1, "dog", 6), (60, 1, "cat", 1)]
+    assert [r[1:] for r in rows(trends.rising_terms(spark, f"{root}/more"))] == [("dog", 6, 1)]
+    sliding = {(r.window_start.isoformat()[11:], r.noun): r["count"] for r in trends.sliding_term_trends(
+        spark, f"{root}/more", "1 minute", "30 seconds").collect()}
+    assert sliding == {("23:59:30", "cat"): 2, ("23:59:30", "dog"): 1, ("00:00:00", "cat"): 2, ("00:00:00", "dog"): 7,
+                       ("00:00:30", "dog"): 6, ("00:00:30", "cat"): 1, ("00:01:00", "cat"): 1}
+    own = rows(trends.term_trends_by_created_at(spark, f"{root}/more"))
+    assert own == [(dt.datetime(2024, 3, 4, 9, 0, 30), "NOUN", "cat", 1)]

@@ -19,30 +19,6 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def window_start(ts: Column, size: str = TREND_WINDOW) -> Column:
-    """Start instant of the tumbling window holding ``ts``."""
-    return F.window(ts, size).start
-
-
 def local_wall_clock(instant: Column, zone: str = TREND_ZONE) -> Column:
     """An instant as wall-clock time in ``zone``, typed timestamp_ntz (no offset kept)."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), instant.cast("timestamp_ntz"))
-
-
-def count_per_window(rows: DataFrame, ts_col: str, keys: list[str], size: str = TREND_WINDOW,
-                     count_name: str = "count") -> DataFrame:
-    """Rows per (tumbling window, keys): window_start, *keys, count."""
-    return (
-        rows.groupBy(F.window(ts_col, size).alias("w"), *keys)
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .select(F.col("w.start").alias("window_start"), *keys, count_name)
-    )
-
-
-def trend_rows(counts: DataFrame, term_name: str, zone: str = TREND_ZONE) -> DataFrame:
-    """Trend-table layout from (window_start, term, count): date, <term_name>, count."""
-    return counts.select(
-        local_wall_clock(F.col("window_start"), zone).alias("date"),
-        F.col("term").alias(term_name),
-        F.col("count").cast("bigint").alias("count"),
-    )

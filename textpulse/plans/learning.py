@@ -50,9 +50,8 @@ def unknown_word_tagger(spark: SparkSession, root: str, model_dir: str | None =
     """Tag feed words missing from the lexicon with a model learned from word forms.
 
     Candidates are the distinct lower-cased tokens made only of letters
-    that the clean lexicon lacks.  The held-out accuracy is written with the
-    saved model (``accuracy`` folder) and attached to the result's plan as
-    the ``heldOutAccuracy`` observation metric name in the log.
+    that the clean lexicon lacks.  The held-out accuracy is written beside the
+    saved model, in the folder ``accuracy``.
     """
     out = model_dir or work_path(spark, "unknown_word_tagger")
     lexicon = common.tag_lexicon(spark, root)
