@@ -63,6 +63,49 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     raise ValueError(f"the ranks still move by {stats['delta']} after {max_iter} iterations")
 
 
+def spread_weights(links: DataFrame, seeds: DataFrame, damping: float = 0.85, error: float = 5e-7) -> DataFrame:
+    """Give every node of an undirected graph the damped mean weight of its neighbours, around nodes of known weight.
+
+    ``links`` has (a, b, n): each pair of different nodes once, with a
+    positive strength.  ``seeds`` has a ``node`` column, each node once, and one
+    or more columns of known weights; where one is NULL or a node is missing,
+    the weight is wanted.  It is ``damping`` times the mean of the neighbours'
+    weights, each counted by its link's strength.  Returns node and the seeds'
+    columns for every linked node, each weight within ``error`` of the solution.
+
+    The columns are solved together.  Plain averaging would take about three
+    times the steps: each step also goes on in the direction of the last one, by
+    Chebyshev's factors for a symmetric graph.  One number a step reaches the
+    driver: by how much the equations are still missed.
+    """
+    shared_dir(links.sparkSession)
+    names = [c for c in seeds.columns if c != "node"]
+    both = links.select("a", "b", "n").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
+    totals = both.groupBy("a").agg(F.sum("n").alias("total"))
+    shares = both.join(totals, "a").select("a", F.col("b").alias("node"), (F.col("n") / F.col("total")).alias("share"))
+    shares = shares.repartition("node").checkpoint(eager=True)
+    state = totals.select(F.col("a").alias("node")).join(seeds, "node", "left").select("node", *[
+        F.struct(F.col(c).cast("double").alias("seed"), *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(k)
+                                                         for k in ("mean", "now", "before")]).alias(c) for c in names])
+    state = state.checkpoint(eager=True)
+    factor = 1.0
+    while True:
+        means = shares.join(state, "node").groupBy("a").agg(*[F.sum(F.col("share") * F.col(c)["now"]).alias(f"mean_{i}")
+                                                              for i, c in enumerate(names)])
+        stepped = []
+        for i, c in enumerate(names):
+            old = F.col(c)
+            mean = F.coalesce(old["seed"], damping * F.col(f"mean_{i}"))
+            stepped.append(F.struct(old["seed"].alias("seed"), mean.alias("mean"),
+                                    (factor * (mean - old["before"]) + old["before"]).alias("now"),
+                                    old["now"].alias("before")).alias(c))
+        state = state.join(means, state["node"] == means["a"]).select("node", *stepped).checkpoint(eager=True)
+        missed = state.agg(F.max(F.greatest(*[F.abs(F.col(c)["mean"] - F.col(c)["before"]) for c in names], F.lit(0.0)))).first()[0]
+        if missed is None or missed * damping <= error * (1 - damping):
+            return state.select("node", *[F.col(c)["mean"].alias(c) for c in names])
+        factor = 1 / (1 - damping ** 2 * factor / (2 if factor == 1.0 else 4))
+
+
 def tree_roots(parents: DataFrame) -> DataFrame:
     """Root and depth of every node of a forest given as (id, parent).
 

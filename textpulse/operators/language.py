@@ -98,6 +98,20 @@ def is_clean_noun(term: Column) -> Column:
     return (term != F.lit("#")) & ~term.startswith("http")
 
 
+def word_neighbours(posts: DataFrame, text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Words and how often two of them stand side by side: (term, occurrences) and (a, b, n) with a < b.
+
+    Words are the lower-cased tokens made only of letters; whatever stands
+    between two words is skipped.  A word beside itself is no pair.
+    """
+    words = F.transform(F.filter(F.regexp_extract_all(text_col, F.lit(TOKEN), 0), lambda t: t.rlike(r"\A\p{L}+\z")), F.lower)
+    lists = posts.select(words.alias("words"))
+    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))),
+                       lambda a, b: F.struct(F.least(a, b).alias("a"), F.when(b.isNotNull(), F.greatest(a, b)).alias("b")))
+    return (lists.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("occurrences")),
+            lists.select(F.inline(pairs)).where(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
+
+
 def polarity(weights: Column) -> Column:
     """Aggregate: sum of weights over sum of absolute weights, 0 without hits, as FLOAT."""
     total = F.sum(weights)

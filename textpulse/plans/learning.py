@@ -1,4 +1,4 @@
-"""Learned taggers: part of speech of unknown words, and the language of posts."""
+"""Learned from the feed: tags and polarity of unknown words, and the language of posts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.functions import payload as P
-from textpulse.operators.language import tag_tokens
+from textpulse.operators.graph import spread_weights
+from textpulse.operators.language import tag_tokens, word_neighbours
 from textpulse.operators.learn import (
     accuracy,
     char_ngram_features,
@@ -17,7 +18,7 @@ from textpulse.operators.learn import (
 )
 from textpulse.operators.posts import distinct_messages, validate_messages
 from textpulse.plans import common
-from textpulse.sources.tables import work_path
+from textpulse.sources.tables import materialize, work_path
 
 OPEN_CLASS_TAGS = ["NOUN", "ADJ", "VERB", "ADV"]
 
@@ -98,3 +99,25 @@ def language_identifier(spark: SparkSession, root: str, model_dir: str | None =
     scored = with_predicted_label(model, featured)
     return scored.select("message_id", "lang", F.col("predicted").alias("predicted_lang"),
                          F.when(usable, F.col("lang")).otherwise(F.col("predicted")).alias("lang_filled"))
+
+
+def expand_sentiment_lexicon(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Give words that the sentiment lexicon lacks a weight from the words beside them: term, occurrences, weight.
+
+    A word's weight is 0.85 times the mean weight of its neighbours, so it
+    fades with the distance from known words.  A second set of weights, solved
+    along with the first, does without a fifth of the lexicon: how many of those
+    words have neighbours, and which share of them gets the right sign, is
+    written to the folder ``held_out``.
+    """
+    out = out_dir or work_path(spark, "expand_sentiment_lexicon")
+    lexicon = common.sentiment_lexicon(spark, root).select("term", "weight")
+    terms, links = word_neighbours(materialize(common.posts(spark, root).select("text")))
+    seeds = lexicon.select(F.col("term").alias("node"), "weight", F.when(~held_out(F.col("term")), F.col("weight")).alias("blind"))
+    weights = spread_weights(links, seeds)
+    tested = weights.join(lexicon.where(held_out(F.col("term")) & (F.col("weight") != 0)).select(
+        F.col("term").alias("node"), F.signum("weight").alias("sign")), "node")
+    tested.agg(F.count(F.lit(1)).alias("words"), F.avg((F.signum("blind") == F.col("sign")).cast("double")).alias("right_sign")
+               ).write.parquet(f"{out}/held_out")
+    return terms.join(lexicon, "term", "left_anti").join(weights.withColumnRenamed("node", "term"), "term", "left").select(
+        "term", "occurrences", F.coalesce("weight", F.lit(0.0)).alias("weight"))
