@@ -1,4 +1,4 @@
-"""Word counting: the reference fixtures, metrics, checks and DuckDB statements."""
+"""Word counting: small inputs, line numbers, metrics, checks and DuckDB statements."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from textpulse.operators.words import (
     with_match_metrics,
 )
 from textpulse.plans import analysis, feed, wordcount
+from textpulse.sources.topics import read_numbered_lines
 
 
 def _lines(spark, lines):
@@ -53,7 +54,35 @@ def test_filtered_count_metrics_and_check(spark):
         assert_same_rows(kept, expected.limit(1))
 
 
+def test_lines_of_split_files_keep_their_numbers(spark, scratch):
+    # Made-up files: one in many splits, with blank lines and one longer than several splits; small ones beside it.
+    texts = {"long": [["", "one more line", "x" * 700, "end's end"][i % 41 % 4] for i in range(900)],
+             "short": ["", "", "end"], "blank": [""], "empty": []}
+    os.mkdir(f"{scratch}/in")
+    for name, lines in texts.items():
+        with open(f"{scratch}/in/{name}.txt", "w") as f:
+            f.writelines(line + "\n" for line in lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    spark.conf.set("spark.sql.files.openCostInBytes", "10")
+    try:
+        assert spark.read.text(f"{scratch}/in").rdd.getNumPartitions() > 100
+        found = read_numbered_lines(spark, f"{scratch}/in/*.txt").collect()
+        places = wordcount.concordance(spark, "", files=f"{scratch}/in").where("word in ('end', 'more')").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    name = {r.path: os.path.basename(r.path)[:-4] for r in found}
+    assert sorted((name[r.path], r.line_no, r.line) for r in found) == sorted(
+        (n, i, line) for n, lines in texts.items() for i, line in enumerate(lines, 1))
+    assert sorted((r.word, name[r.path], r.lines, r["count"]) for r in places) == [
+        ("end", "long", [i for i, line in enumerate(texts["long"], 1) if " end" in line], texts["long"].count("end's end")),
+        ("end", "short", [3], 1),
+        ("more", "long", [i for i, line in enumerate(texts["long"], 1) if "more" in line], texts["long"].count("one more line"))]
+
+
 ORACLES = {
+    "concordance": (wordcount.concordance, wordcount.CONCORDANCE_SQL),
     "word_count": (wordcount.word_count, wordcount.WORD_COUNT_SQL),
     "word_count_per_file": (wordcount.word_count_per_file, wordcount.WORD_COUNT_PER_FILE_SQL),
     "windowed_word_count_files": (wordcount.windowed_word_count_files, wordcount.WINDOWED_WORD_COUNT_FILES_SQL),
@@ -70,6 +99,8 @@ ORACLES = {
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, dict):
         return tuple(sorted(v.items()))
     if getattr(v, "tzinfo", None) is not None:

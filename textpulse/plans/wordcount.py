@@ -21,7 +21,7 @@ from textpulse.operators.windows import WORD_WINDOW
 from textpulse.plans import common
 from textpulse.sources.schemas import WINDOWED_WORDS_TABLE
 from textpulse.sources.tables import append_table, check_schema, existing_schema, load_table, materialize, work_path, write_text_shards
-from textpulse.sources.topics import read_text_lines
+from textpulse.sources.topics import read_numbered_lines, read_text_lines
 
 
 def word_count_rows(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -76,6 +76,17 @@ def word_count_per_file(spark: SparkSession, root: str) -> DataFrame:
     return count_words(common.text_lines(spark, root), by=["path"])
 
 
+def concordance(spark: SparkSession, root: str, files: str | None = None) -> DataFrame:
+    """Where each word stands: word, path, lines (their numbers, ascending) and count (its occurrences in the file).
+
+    ``files`` is a path or glob of text files, whose lines are numbered from 1,
+    instead of the table of lines in ``root``.
+    """
+    lines = read_numbered_lines(spark, files) if files else common.text_lines(spark, root)
+    return extract_words(lines, keep=["path", "line_no"]).groupBy("word", "path").agg(
+        F.sort_array(F.collect_set("line_no")).alias("lines"), F.count(F.lit(1)).alias("count"))
+
+
 def approx_distinct_words(spark: SparkSession, root: str, log_size: int = 15) -> DataFrame:
     """Estimated vocabulary and exact word occurrences per collection, and over all files as collection ``*``.
 
@@ -216,6 +227,12 @@ FROM (SELECT path, unnest(regexp_extract_all(line, '[A-Za-z'']+')) AS word FROM
 GROUP BY path, word
 """
 
+CONCORDANCE_SQL = """
+SELECT word, path, list_sort(list(DISTINCT line_no)) AS lines, count(*) AS count
+FROM (SELECT path, line_no, unnest(regexp_extract_all(line, '[A-Za-z'']+')) AS word FROM text_lines)
+GROUP BY word, path
+"""
+
 LINE_STATS_PER_FILE_SQL = """
 WITH words AS (
   SELECT path, unnest(regexp_extract_all(line, '[A-Za-z'']+')) AS word FROM text_lines
