@@ -26,9 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    kept = near_duplicate_groups(docs, words=5, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group that shares 80 % of its five-word shingles.
+
+    Documents without an id can't stand for a group or be told apart, so all of
+    them stay.  Rows that repeat an id stay or go together.
+    """
+    known = docs.where("doc_id IS NOT NULL")
+    kept = near_duplicate_groups(known, words=5, percent=80).where("kept").select("doc_id")
+    return known.join(kept, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
