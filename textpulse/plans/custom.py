@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable
 from typing import Any
 
+from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +41,12 @@ def flat_map_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 class LexiconScoringClient:
-    """A stand-in for a remote scoring service: polarity from a weight table it loads once."""
+    """A stand-in for a remote scoring service: polarity from a Parquet table of term and weight that it loads once."""
 
-    def __init__(self, weights: dict[str, float]):
-        self.weights = weights
+    def __init__(self, table: str):
+        # Spark writes one slash after the scheme of a shared folder, where Arrow wants three.
+        rows = dataset(re.sub(r"\Afile:/+", "file:///", table), format="parquet").to_table(["term", "weight"])
+        self.weights = dict(zip(rows["term"].to_pylist(), rows["weight"].to_pylist(), strict=True))
 
     def score(self, text: str) -> float:
         hits = [self.weights[t.lower()] for t in TOKEN.findall(text) if t.lower() in self.weights]
@@ -51,21 +54,16 @@ class LexiconScoringClient:
         return sum(hits) / scale if scale else 0.0
 
 
-def map_with_client(spark: SparkSession, root: str, max_in_flight: int = 20,
-                    max_lexicon_rows: int = 1_000_000) -> DataFrame:
+def map_with_client(spark: SparkSession, root: str, max_in_flight: int = 20) -> DataFrame:
     """Score every post through a per-partition client, with bounded concurrency and captured errors.
 
-    The client's weight table (the clean sentiment lexicon, checked to be
-    at most ``max_lexicon_rows`` rows) is shipped once as a broadcast
-    variable and loaded once per partition.
+    The clean sentiment lexicon is written to the shared folder, and each
+    partition's client loads it from there; it never passes through the driver.
     """
-    lexicon = common.sentiment_lexicon(spark, root)
-    rows = lexicon.limit(max_lexicon_rows + 1).collect()
-    if len(rows) > max_lexicon_rows:
-        raise ValueError("sentiment lexicon too large to ship to every executor")
-    weights = spark.sparkContext.broadcast({r.term: r.weight for r in rows})
+    table = work_path(spark, "map_with_client", "weights")
+    common.sentiment_lexicon(spark, root).select("term", "weight").write.parquet(table)
     posts = common.posts(spark, root).select("message_id", "text")
-    scored = map_client(posts, lambda: LexiconScoringClient(weights.value), lambda c, text: c.score(text),
+    scored = map_client(posts, lambda: LexiconScoringClient(table), lambda c, text: c.score(text),
                         input_col="text", keep=["message_id"], result_type="double",
                         max_in_flight=max_in_flight)
     return scored.select("message_id", F.col("result").alias("sentiment"), "error")
