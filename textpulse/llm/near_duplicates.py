@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,43 +129,38 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """id, n_shingles, digest of the set and band hashes of each (id, text); the last two are NULL without words."""
+    """id, n_shingles, digest of the set, band hashes and the set itself for each (id, text); the last three are NULL without words."""
     rows = rows_per_band(percent)
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                sets = [shingles(t, words) for t in part["text"]]
-                full = [s for s in sets if len(s)]
-                bands = iter(band_hashes(min_hashes(full), rows) if full else ())
-                yield pd.DataFrame({
-                    "id": part["id"].to_numpy(), "n_shingles": [len(s) for s in sets],
-                    "digest": [_mixed(s).sum().tobytes() + s[:1].tobytes() if len(s) else None for s in sets],
-                    "bands": [next(bands) if len(s) else None for s in sets]})
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Slices keep few texts and sets in memory beside the batch.
+        for part in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
+            sets = [shingles(t, words) for t in part["text"].to_pylist()]
+            full = [s for s in sets if len(s)]
+            bands = iter(band_hashes(min_hashes(full), rows) if full else ())
+            yield pa.RecordBatch.from_arrays([
+                part["id"], pa.array(map(len, sets), pa.int64()),
+                pa.array([_mixed(s).sum().tobytes() + s[:1].tobytes() if len(s) else None for s in sets], pa.binary()),
+                pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                pa.array([s.tobytes() if len(s) else None for s in sets], pa.binary()),
+            ], ["id", "n_shingles", "digest", "bands", "shingles"])
 
-    return docs.mapInPandas(sign, "id bigint, n_shingles bigint, digest binary, bands array<bigint>")
+    return docs.mapInArrow(sign, "id bigint, n_shingles bigint, digest binary, bands array<bigint>, shingles binary")
 
 
-def family_blocks(docs: DataFrame, families: DataFrame, words: int) -> DataFrame:
+def family_blocks(sets: DataFrame, families: DataFrame) -> DataFrame:
     """Shingle sets of all classes with candidates, once for each pair of blocks to compare: family, one, other, id, shingles.
 
-    ``families`` has (id, family, n_shingles).  A family of one block is
-    compared with itself; otherwise each block meets every other one.
+    ``sets`` has (id, shingles), ``families`` (id, family, n_shingles).  A
+    family of one block is compared with itself; otherwise each block meets
+    every other one.
     """
     sizes = families.groupBy("family").agg(F.greatest(
         F.ceil(F.count("id") / BLOCK_CLASSES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    members = docs.join(families.join(sizes, "family"), "id").select("id", "text", "family", "blocks")
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Slices keep few sets in memory beside the batch.
-        for part in (batch.iloc[at:at + 500] for batch in batches for at in range(0, len(batch), 500)):
-            yield part.drop(columns="text").assign(shingles=[shingles(t, words).tobytes() for t in part["text"]])
-
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("bigint"))).otherwise(
         F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), F.col("own")))
-    return members.mapInPandas(read, "id bigint, family bigint, blocks bigint, shingles binary").withColumn("own", own).select(
+    return sets.join(families.join(sizes, "family").withColumn("own", own), "id").select(
         "family", "own", "id", "shingles", F.explode(others).alias("with")).select(
         "family", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("other"), "id", "shingles")
 
@@ -196,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, do
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
         return pd.DataFrame(links_within(rows["id"].to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
 
-    blocks = family_blocks(texts, families, words)
+    blocks = family_blocks(signed.where(F.col("digest").isNotNull()).select("id", "shingles"), families)
     groups = connected_components(blocks.groupBy("family", "one", "other").applyInPandas(link, "a bigint, b bigint"))
     own_class = F.coalesce("class", "id")
     joined = signed.join(classes, ["digest", "n_shingles"], "left").withColumn("class", own_class).join(
