@@ -16,7 +16,7 @@ from textpulse.llm.bpe import encode_texts
 from textpulse.llm.mixing import mix_sources
 from textpulse.llm.near_duplicates import near_duplicate_groups
 from textpulse.llm.toxicity import fit_toxicity, score_toxicity
-from textpulse.sources.tables import load_table, work_path
+from textpulse.sources.tables import load_table, materialize, work_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     them stay.  Rows that repeat an id stay or go together.
     """
     known = docs.where("doc_id IS NOT NULL")
-    kept = near_duplicate_groups(known, words=5, percent=80).where("kept").select("doc_id")
+    # As a table, its size is known before the join, so documents are shuffled only if it is large.
+    kept = materialize(near_duplicate_groups(known, words=5, percent=80).where("kept").select("doc_id"))
     return known.join(kept, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.operators.graph import connected_components
-from textpulse.sources.tables import work_path
+from textpulse.sources.tables import materialize, work_path
 
 SAMPLES = 320  # MinHash samples of a set
 MISSED = 3e-5  # accepted chance that the bands miss a pair just similar enough
@@ -185,8 +185,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, do
     banded = first.select("id", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("id").alias("hub"), F.count("id").alias("n")).where("n > 1")
     candidates = banded.join(hubs, "band").where(F.col("id") != F.col("hub")).select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    families = connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("family")).join(
-        first.select("id", "n_shingles").distinct(), "id")
+    # As a table, its size is known before the join with the sets, so they are shuffled only if it is large.
+    families = materialize(connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("family")).join(
+        first.select("id", "n_shingles").distinct(), "id"))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
