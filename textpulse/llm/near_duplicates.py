@@ -129,7 +129,7 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """id, n_shingles, digest of the set, band hashes and the set itself for each (id, text); the last three are NULL without words."""
+    """id, n_shingles, digest of the set and band hashes for each (id, text); the last two are NULL without words."""
     rows = rows_per_band(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,26 +142,36 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 part["id"], pa.array(map(len, sets), pa.int64()),
                 pa.array([_mixed(s).sum().tobytes() + s[:1].tobytes() if len(s) else None for s in sets], pa.binary()),
                 pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                pa.array([s.tobytes() if len(s) else None for s in sets], pa.binary()),
-            ], ["id", "n_shingles", "digest", "bands", "shingles"])
+            ], ["id", "n_shingles", "digest", "bands"])
 
-    return docs.mapInArrow(sign, "id bigint, n_shingles bigint, digest binary, bands array<bigint>, shingles binary")
+    return docs.mapInArrow(sign, "id bigint, n_shingles bigint, digest binary, bands array<bigint>")
 
 
-def family_blocks(sets: DataFrame, families: DataFrame) -> DataFrame:
+def family_blocks(docs: DataFrame, families: DataFrame, words: int) -> DataFrame:
     """Shingle sets of all classes with candidates, once for each pair of blocks to compare: family, one, other, id, shingles.
 
-    ``sets`` has (id, shingles), ``families`` (id, family, n_shingles).  A
-    family of one block is compared with itself; otherwise each block meets
-    every other one.
+    ``docs`` has (id, text), ``families`` (id, family, n_shingles).  A family
+    of one block is compared with itself; otherwise each block meets every
+    other one.
     """
     sizes = families.groupBy("family").agg(F.greatest(
         F.ceil(F.count("id") / BLOCK_CLASSES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    # As a table, its size is known before the join with the texts, so they are shuffled only if it is large.
+    places = materialize(families.join(sizes, "family").select(
+        "id", "family", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("own")))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Slices keep few sets in memory beside the batch.
+        for part in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
+            sets = pa.array([shingles(t, words).tobytes() for t in part["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in ("id", "family", "blocks", "own")), sets],
+                                             ["id", "family", "blocks", "own", "shingles"])
+
+    members = docs.join(places, "id").select("id", "family", "blocks", "own", "text").mapInArrow(
+        read, "id bigint, family bigint, blocks bigint, own bigint, shingles binary")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("bigint"))).otherwise(
         F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), F.col("own")))
-    return sets.join(families.join(sizes, "family").withColumn("own", own), "id").select(
-        "family", "own", "id", "shingles", F.explode(others).alias("with")).select(
+    return members.select("family", "own", "id", "shingles", F.explode(others).alias("with")).select(
         "family", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("other"), "id", "shingles")
 
 
@@ -185,15 +195,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, do
     banded = first.select("id", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("id").alias("hub"), F.count("id").alias("n")).where("n > 1")
     candidates = banded.join(hubs, "band").where(F.col("id") != F.col("hub")).select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    # As a table, its size is known before the join with the sets, so they are shuffled only if it is large.
-    families = materialize(connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("family")).join(
-        first.select("id", "n_shingles").distinct(), "id"))
+    families = connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("family")).join(
+        first.select("id", "n_shingles").distinct(), "id")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
         return pd.DataFrame(links_within(rows["id"].to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
 
-    blocks = family_blocks(signed.where(F.col("digest").isNotNull()).select("id", "shingles"), families)
+    blocks = family_blocks(texts, families, words)
     groups = connected_components(blocks.groupBy("family", "one", "other").applyInPandas(link, "a bigint, b bigint"))
     own_class = F.coalesce("class", "id")
     joined = signed.join(classes, ["digest", "n_shingles"], "left").withColumn("class", own_class).join(
