@@ -6,7 +6,6 @@ import re
 from collections.abc import Callable
 from typing import Any
 
-from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from textpulse.operators.custom import flat_map_rows as flat_map, map_with_clien
 from textpulse.operators.language import analyze_texts
 from textpulse.plans import common
 from textpulse.sources.merge import Merge, hash_part, merge, read_merged
-from textpulse.sources.tables import work_path
+from textpulse.sources.tables import stored_table, work_path
 
 # Sentence ends: '.', '!' or '?' runs followed by white space or the end.
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
@@ -44,8 +43,7 @@ class LexiconScoringClient:
     """A stand-in for a remote scoring service: polarity from a Parquet table of term and weight that it loads once."""
 
     def __init__(self, table: str):
-        # Spark writes one slash after the scheme of a shared folder, where Arrow wants three.
-        rows = dataset(re.sub(r"\Afile:/+", "file:///", table), format="parquet").to_table(["term", "weight"])
+        rows = stored_table(table)
         self.weights = dict(zip(rows["term"].to_pylist(), rows["weight"].to_pylist(), strict=True))
 
     def score(self, text: str) -> float:
