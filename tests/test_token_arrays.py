@@ -5,7 +5,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from textpulse.operators.language import tag_tokens
+from textpulse.operators.language import analyze_texts, tag_tokens
 
 
 def plan(df):
@@ -29,3 +29,11 @@ def test_offsets_need_no_sorted_tokens(texts, lexicon):
     assert "Sort" not in plan(tagged) and "Window" not in plan(tagged)
     assert sorted(map(tuple, tagged.collect())) == [
         (1, 0, "Red", "ADJ", 0), (1, 1, "🙂", "PUNCT", 4), (1, 2, "cars", "NOUN", 7), (1, 3, ",", "PUNCT", 11), (1, 4, "fast", "ADV", 13)]
+
+
+def test_records_are_built_without_regrouping_tokens(texts, lexicon):
+    weights = texts.sparkSession.createDataFrame([("fast", 0.5), ("cars", -0.25)], "term string, weight double")
+    records = analyze_texts(texts, lexicon, weights)
+    assert "Aggregate" not in plan(records) and "Exchange" not in plan(records)
+    assert {r.message_id: (r.nouns, r.adjs, round(r.sentiment, 5)) for r in records.collect()} == {
+        1: (["cars"], ["Red"], 0.33333), 2: ([], [], 0.0), 3: ([], [], 0.0)}

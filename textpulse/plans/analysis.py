@@ -62,14 +62,8 @@ def annotate_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def analyze_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The per-text analysis record over the document corpus (one row per document).
-
-    Documents are repartitioned by doc_id first: the corpus may arrive as a
-    few large row groups, and the per-document regrouping then needs no
-    further shuffle.
-    """
-    docs = load_table(spark, root, "documents").select("doc_id", "text")
-    docs = docs.repartition("doc_id")
+    """The per-text analysis record over the document corpus (one row per document)."""
+    docs = common.spread(load_table(spark, root, "documents").select("doc_id", "text"))
     return language.analyze_texts(docs, common.tag_lexicon(spark, root), common.sentiment_lexicon(spark, root),
                                   id_col="doc_id")
 
