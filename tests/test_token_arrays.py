@@ -5,6 +5,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from textpulse.operators.context_tags import token_candidates
 from textpulse.operators.language import analyze_texts, tag_tokens
 
 
@@ -37,3 +38,8 @@ def test_records_are_built_without_regrouping_tokens(texts, lexicon):
     assert "Aggregate" not in plan(records) and "Exchange" not in plan(records)
     assert {r.message_id: (r.nouns, r.adjs, round(r.sentiment, 5)) for r in records.collect()} == {
         1: (["cars"], ["Red"], 0.33333), 2: ([], [], 0.0), 3: ([], [], 0.0)}
+
+
+def test_candidates_are_found_without_regrouping_tokens(texts, lexicon):
+    found = token_candidates(texts, lexicon, "message_id", "text")
+    assert "Aggregate" not in plan(found) and "Exchange" not in plan(found)

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.functions.patterns import TOKEN
-from textpulse.operators.language import explode_matches, fallback_tag
+from textpulse.operators.language import fallback_tag, find_matches, lower_tokens
 from textpulse.operators.lexicons import trim_control
+from textpulse.operators.token_arrays import look_up
 from textpulse.sources.tables import materialize, read_if_exists
 
 OPEN_TAGS = ["ADJ", "ADV", "NOUN", "VERB"]  # what a word outside the lexicon may be
@@ -38,13 +39,16 @@ def candidate_tags(raw_lexicon: DataFrame) -> DataFrame:
 
 def token_candidates(texts: DataFrame, raw_lexicon: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The tokens of each text in one array: id, tokens (pos, token, begin_offset, tags)."""
-    tokens = explode_matches(texts, id_col, text_col, TOKEN)
-    token = F.col("token")
-    fixed = (fallback_tag(token) != "NOUN") | token.rlike("^https?://") | (token == "#")
-    guess = F.when(fixed, fallback_tag(token)).otherwise("\t".join(OPEN_TAGS))
-    lexicon = candidate_tags(raw_lexicon).withColumnRenamed("term", "_term")
-    return tokens.join(lexicon, F.lower(token) == F.col("_term"), "left").groupBy(id_col).agg(F.sort_array(F.collect_list(
-        F.struct("pos", "token", "begin_offset", F.coalesce("tags", guess).alias("tags")))).alias("tokens"))
+    found = find_matches(texts, id_col, text_col, TOKEN)
+    known = found.withColumn("_known", look_up(lower_tokens(), candidate_tags(raw_lexicon)))
+
+    def guess(token: Column) -> Column:
+        fixed = (fallback_tag(token) != "NOUN") | token.rlike("^https?://") | (token == "#")
+        return F.when(fixed, fallback_tag(token)).otherwise("\t".join(OPEN_TAGS))
+
+    return known.select(id_col, F.transform("matches", lambda m, i: F.struct(
+        i.alias("pos"), m["token"].alias("token"), m["begin_offset"].alias("begin_offset"),
+        F.coalesce(F.get("_known", i)["tags"], guess(m["token"])).alias("tags"))).alias("tokens"))
 
 
 def stretches(tags: Iterable[str]) -> Iterator[tuple[str, ...]]:
@@ -200,7 +204,7 @@ def tag_in_context(texts: DataFrame, raw_lexicon: DataFrame, model_path: str | N
     used if it exists, else learned from the texts and written there.
     """
     spark: SparkSession = texts.sparkSession
-    tokens = materialize(token_candidates(texts, raw_lexicon, id_col, text_col))
+    tokens = materialize(token_candidates(texts, raw_lexicon, id_col, text_col)).where(F.size("tokens") > 0)
     tags = F.col("tokens.tags")
     counts = read_if_exists(spark, model_path, COUNTS) if model_path else None
     if counts is None:
