@@ -43,3 +43,10 @@ def test_records_are_built_without_regrouping_tokens(texts, lexicon):
 def test_candidates_are_found_without_regrouping_tokens(texts, lexicon):
     found = token_candidates(texts, lexicon, "message_id", "text")
     assert "Aggregate" not in plan(found) and "Exchange" not in plan(found)
+
+
+def test_long_texts_are_not_repeated_for_each_token(texts, lexicon):
+    long = texts.sparkSession.createDataFrame([("red cars " * 50_000,)], "text string")
+    records = analyze_texts(long, lexicon, id_col="text")
+    assert "Generate" not in plan(records)
+    assert [(len(r.nouns), len(r.adjs)) for r in records.collect()] == [(50_000, 50_000)]

@@ -13,7 +13,7 @@ from textpulse.operators.custom import flat_map_rows as flat_map, map_with_clien
 from textpulse.operators.language import analyze_texts
 from textpulse.plans import common
 from textpulse.sources.merge import Merge, hash_part, merge, read_merged
-from textpulse.sources.tables import stored_table, work_path
+from textpulse.sources.tables import materialize, stored_table, work_path
 
 # Sentence ends: '.', '!' or '?' runs followed by white space or the end.
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
@@ -83,7 +83,8 @@ def annotate_new_texts(spark: SparkSession, root: str, store: str | None = None,
     """
     store = store or work_path(spark, "annotate_new_texts")
     key = F.sha2("text", 256).alias("key")
-    posts = common.posts(spark, root).select("message_id", "text")
+    # New texts and their holders are found apart, so the feed is parsed into a table first.
+    posts = materialize(common.posts(spark, root).select("message_id", "text"))
     stored = read_merged(spark, store, "answers", ANSWERS_SCHEMA)
     new = posts.select("text").unionByName(stored.where(F.col("error").isNotNull()).select("text")).distinct().join(
         stored.where(F.col("error").isNull()).select("text"), "text", "left_anti")
