@@ -11,7 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.sources.tables import shared_dir
+from textpulse.sources.tables import materialize, shared_dir
+
+
+def checkpoint_by(df: DataFrame, key: str) -> DataFrame:
+    """Checkpoint rows dealt out and sorted by a key, so that no later join on the key moves or sorts them again.
+
+    Spark remembers how rows lie only if their plan is fixed beforehand, so
+    adaptive planning pauses while the finished rows are dealt out.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    rows = materialize(df)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return rows.repartition(key).sortWithinPartitions(key).checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
@@ -31,8 +48,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     links = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
              .join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
-    shared_dir(edges.sparkSession)
-    links = links.repartition("src").checkpoint(eager=True)
+    links = checkpoint_by(links, "src")
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = nodes.join(has_out, "node", "left").select(
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("score")
@@ -63,6 +79,28 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     raise ValueError(f"the ranks still move by {stats['delta']} after {max_iter} iterations")
 
 
+def undirected_pagerank(links: DataFrame, nodes: DataFrame, damping: float = 0.85, error: float = 5e-10) -> DataFrame:
+    """Weighted PageRank over an undirected graph: node, score (scores sum to 1, and all errors to at most ``error``).
+
+    ``links`` has (a, b, n) as in :func:`spread_weights`, ``nodes`` each node
+    once.  The mass of nodes without links is spread evenly over all nodes, so
+    every node gets the same base.  Beyond it, a score divided by the strength of
+    the node's links is the damped mean of its neighbours' such values, which
+    takes a third of the steps of :func:`pagerank`.
+    """
+    links = materialize(links)
+    totals = materialize(links.select(F.explode(F.array("a", "b")).alias("node"), "n").groupBy("node").agg(F.sum("n").alias("total")))
+    linked, strength = totals.agg(F.count("node"), F.sum("total")).first()
+    n = nodes.count()
+    base = (1 - damping) / (n - damping * (n - linked)) if n else 0.0
+    if not linked:
+        return nodes.select("node", F.lit(base).alias("score"))
+    wanted = totals.select("node", F.struct((base / F.col("total")).alias("base"), F.lit(damping).alias("pull")).alias("share"))
+    shares = damped_means(links, wanted, damping, error / strength)
+    return nodes.join(totals.join(shares, "node"), "node", "left").select(
+        "node", F.coalesce(F.col("share") * F.col("total"), F.lit(base)).alias("score"))
+
+
 def spread_weights(links: DataFrame, seeds: DataFrame, damping: float = 0.85, error: float = 5e-7) -> DataFrame:
     """Give every node of an undirected graph the damped mean weight of its neighbours, around nodes of known weight.
 
@@ -72,31 +110,48 @@ def spread_weights(links: DataFrame, seeds: DataFrame, damping: float = 0.85, er
     the weight is wanted.  It is ``damping`` times the mean of the neighbours'
     weights, each counted by its link's strength.  Returns node and the seeds'
     columns for every linked node, each weight within ``error`` of the solution.
+    """
+    links = materialize(links)
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = nodes.join(seeds, "node", "left").select("node", *[
+        F.struct(F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias("base"),
+                 F.when(F.col(c).isNull(), damping).otherwise(0.0).alias("pull")).alias(c) for c in seeds.columns if c != "node"])
+    return damped_means(links, wanted, damping, error)
+
+
+def damped_means(links: DataFrame, wanted: DataFrame, damping: float, error: float) -> DataFrame:
+    """Solve value = base + pull * mean value of the neighbours, for all nodes of an undirected graph at once.
+
+    ``links`` has (a, b, n) as in :func:`spread_weights`.  ``wanted`` has every
+    linked node once (``node``) and one or more columns of structs (base, pull),
+    where pull is 0 or ``damping``.  Returns node and these columns as numbers,
+    each within ``error`` of the solution.
 
     The columns are solved together.  Plain averaging would take about three
     times the steps: each step also goes on in the direction of the last one, by
     Chebyshev's factors for a symmetric graph.  One number a step reaches the
-    driver: by how much the equations are still missed.
+    driver: by how much the equations are still missed.  Links stay where they
+    are; a step moves only values.
     """
-    shared_dir(links.sparkSession)
-    names = [c for c in seeds.columns if c != "node"]
+    names = [c for c in wanted.columns if c != "node"]
     both = links.select("a", "b", "n").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
     totals = both.groupBy("a").agg(F.sum("n").alias("total"))
-    shares = both.join(totals, "a").select("a", F.col("b").alias("node"), (F.col("n") / F.col("total")).alias("share"))
-    shares = shares.repartition("node").checkpoint(eager=True)
-    state = totals.select(F.col("a").alias("node")).join(seeds, "node", "left").select("node", *[
-        F.struct(F.col(c).cast("double").alias("seed"), *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(k)
-                                                         for k in ("mean", "now", "before")]).alias(c) for c in names])
+    shares = checkpoint_by(both.join(totals, "a").select(
+        "a", F.col("b").alias("node"), (F.col("n") / F.col("total")).alias("share")), "node")
+    state = wanted.select("node", *[
+        F.struct(F.col(c)["base"].alias("base"), F.col(c)["pull"].alias("pull"),
+                 *[F.col(c)["base"].alias(k) for k in ("mean", "now", "before")]).alias(c) for c in names])
     state = state.checkpoint(eager=True)
     factor = 1.0
     while True:
-        means = shares.join(state, "node").groupBy("a").agg(*[F.sum(F.col("share") * F.col(c)["now"]).alias(f"mean_{i}")
-                                                              for i, c in enumerate(names)])
+        values = state.select("node", *[F.col(c)["now"].alias(f"now_{i}") for i, c in enumerate(names)])
+        means = shares.join(values, "node").groupBy("a").agg(*[
+            F.sum(F.col("share") * F.col(f"now_{i}")).alias(f"mean_{i}") for i in range(len(names))])
         stepped = []
         for i, c in enumerate(names):
             old = F.col(c)
-            mean = F.coalesce(old["seed"], damping * F.col(f"mean_{i}"))
-            stepped.append(F.struct(old["seed"].alias("seed"), mean.alias("mean"),
+            mean = old["base"] + old["pull"] * F.col(f"mean_{i}")
+            stepped.append(F.struct(old["base"].alias("base"), old["pull"].alias("pull"), mean.alias("mean"),
                                     (factor * (mean - old["before"]) + old["before"]).alias("now"),
                                     old["now"].alias("before")).alias(c))
         state = state.join(means, state["node"] == means["a"]).select("node", *stepped).checkpoint(eager=True)
