@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.operators.graph import pagerank, tree_roots
-from textpulse.operators.language import entity_mentions, tag_tokens
+from textpulse.operators.graph import pagerank, tree_roots, undirected_pagerank
+from textpulse.operators.language import entity_mentions, neighbours, tagged_arrays
 from textpulse.operators.posts import parse_posts, payload_field
 from textpulse.plans import common
 from textpulse.plans.feed import mentions
-from textpulse.plans.trends import trend_terms
+from textpulse.plans.trends import is_trend_term
 from textpulse.sources.tables import load_messages, materialize
 
 
@@ -40,17 +40,11 @@ def keyword_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataF
     lower-cased; each pair of consecutive kept tokens with different terms
     adds weight 1 to their undirected edge.
     """
-    tokens = tag_tokens(common.posts(spark, root), common.tag_lexicon(spark, root), with_offsets=False)
-    kept = trend_terms(tokens).select("message_id", "pos", F.lower("token").alias("term"))
-    nxt = Window.partitionBy("message_id").orderBy("pos")
-    pairs = kept.select("term", F.lead("term").over(nxt).alias("next")).where(
-        F.col("next").isNotNull() & (F.col("term") != F.col("next"))
-    )
-    edges = pairs.select(F.col("term").alias("src"), F.col("next").alias("dst")).unionByName(
-        pairs.select(F.col("next").alias("src"), F.col("term").alias("dst"))
-    ).groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    nodes = kept.select(F.col("term").alias("node"))
-    return pagerank(edges, nodes, damping).select(F.col("node").alias("term"), "score")
+    tokens = tagged_arrays(common.posts(spark, root), common.tag_lexicon(spark, root), "text", ["message_id"])
+    kept = F.transform(F.filter("tokens", lambda t: is_trend_term(t["token"], t["tag"])), lambda t: F.lower(t["token"]))
+    # Terms and links are counted apart, so the feed is parsed and tagged into a table first.
+    terms, links = neighbours(materialize(tokens.select(kept.alias("words"))))
+    return undirected_pagerank(links, terms.select(F.col("term").alias("node")), damping).select(F.col("node").alias("term"), "score")
 
 
 def entity_cooccurrence_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:

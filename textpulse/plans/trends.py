@@ -28,10 +28,14 @@ from textpulse.sources.tables import existing_schema, materialize, work_path
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
+def is_trend_term(token: Column, tag: Column) -> Column:
+    """True for tokens the trend tables count: cleaned NOUN tokens and every ADJ token."""
+    return ((tag == "NOUN") & is_clean_noun(token)) | (tag == "ADJ")
+
+
 def trend_terms(tokens: DataFrame) -> DataFrame:
-    """Tokens the trend tables count: cleaned NOUN tokens and every ADJ token."""
-    noun = (F.col("tag") == "NOUN") & is_clean_noun(F.col("token"))
-    return tokens.where(noun | (F.col("tag") == "ADJ"))
+    """Tokens the trend tables count (see :func:`is_trend_term`)."""
+    return tokens.where(is_trend_term(F.col("token"), F.col("tag")))
 
 
 def term_counts(posts: DataFrame, tag_lexicon: DataFrame, ts_col: str = "publish_ts",
