@@ -81,22 +81,23 @@ def language_identifier(spark: SparkSession, root: str, model_dir: str | None =
         F.col("reason").isNull() | F.col("reason").isin("missing_lang", "lang_not_string")
     )
     v = F.when(F.col("reason").isNull(), F.col("payload"))
-    texts = distinct_messages(checked.select(
+    # Learning and predicting read the texts several times, so the feed is parsed into a table first.
+    texts = materialize(distinct_messages(checked.select(
         "message_id",
         F.coalesce(F.try_variant_get("payload", "$.text", "string"),
                    F.try_variant_get(P.parse_value(F.col("value")), "$.text", "string")).alias("text"),
         F.try_variant_get(v, "$.lang", "string").alias("lang"),
-    )).where(F.col("text").isNotNull())
+    )).where(F.col("text").isNotNull()))
     usable = F.col("lang").isNotNull() & (F.length("lang") > 0) & (F.col("lang") != "und")
     featured = char_ngram_features(texts, "text")
     labelled = featured.where(usable).withColumn("label", F.col("lang"))
     test_split = held_out(F.col("message_id").cast("string"))
     model = naive_bayes_pipeline(num_features=1 << 14).fit(labelled.where(~test_split))
-    score = accuracy(with_predicted_label(model, labelled.where(test_split)))
+    scored = materialize(with_predicted_label(model, featured).select("message_id", "lang", "predicted"))
+    score = accuracy(scored.where(usable & test_split), "lang")
     model.write().save(f"{out}/model")
     spark.createDataFrame([(float(score),)], "held_out_accuracy double").write.parquet(
         f"{out}/accuracy")
-    scored = with_predicted_label(model, featured)
     return scored.select("message_id", "lang", F.col("predicted").alias("predicted_lang"),
                          F.when(usable, F.col("lang")).otherwise(F.col("predicted")).alias("lang_filled"))
 
