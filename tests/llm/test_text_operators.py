@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from textpulse.llm import recurrent_lm
+from textpulse.llm import bpe, recurrent_lm
 from textpulse.llm.bpe import TrieBpe, encode_texts
 from textpulse.llm.chat import chat_digest, format_chats, read_chats
 from textpulse.llm.html_text import extract_pages, main_text
@@ -51,6 +52,21 @@ def test_bpe_equals_the_tokenizers_library(spark):
     assert codec.decode(codec.encode(["any text"])[0]) == "any text"
 
 
+def test_bpe_keeps_little_memory_per_pair_of_tokens(monkeypatch):
+    with open(VOCABULARY, encoding="utf-8") as file:
+        vocabulary = file.read()
+    rng = random.Random(3)
+    made_up = ["".join(rng.choices("aeioulmnrstk", k=9)) for _ in range(8000)]
+    codec = TrieBpe(vocabulary)
+    tracemalloc.start()
+    ids = codec.encode_words(made_up)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 5_500_000
+    monkeypatch.setattr(bpe, "KNOWN_PAIRS", 50)  # forgetting pairs changes no ids
+    assert TrieBpe(vocabulary).encode_words(made_up) == ids
+
+
 def test_chats_read_back_exactly(spark):
     hostile = ["<|end|>", "\\", "<", "|>", "<|turn assistant|>x", "<\\|", "", None, "\n"]
     rows = [(1, i, "assistant" if i % 3 else "user", t) for i, t in enumerate(hostile)]

@@ -15,7 +15,7 @@ import gc
 import hashlib
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,7 +29,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 TOUCHING = regex.compile(r"\s\s")
 # Bounds of the memory of one Python worker: words kept with their ids (see Recent), and characters encoded by one trie walk.
 RECENT_WORDS = 125_000
-WALK_CHARS = 4_000_000
+KNOWN_PAIRS = 250_000  # pairs of tokens with their answer (see Neighbours)
+WALK_CHARS = 1_000_000
 SLICE_ROWS = 1000
 
 
@@ -60,6 +61,20 @@ class Recent:
         return unknown.difference(self.ids)
 
 
+class Neighbours(dict):
+    """Whether BPE keeps two adjacent tokens apart, by one whole number per pair, which takes far less memory than the tokens."""
+
+    def __init__(self, decide: Callable[[int], bool]):
+        self.decide = decide
+
+    def __missing__(self, pair: int) -> bool:
+        answer = self.decide(pair)
+        if len(self) >= KNOWN_PAIRS:
+            self.clear()
+        self[pair] = answer
+        return answer
+
+
 class TrieBpe:
     """Encoder and decoder of one byte-level BPE vocabulary (a ``tokenizers`` JSON text)."""
 
@@ -69,16 +84,19 @@ class TrieBpe:
         vocab = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                  if all(c in letters for c in token)}
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.packed = {token: i.to_bytes(4, "little") for token, i in vocab.items()}
+        # Tokens are numbered from 1; 0 stands for a word's start.
+        self.tokens = [b"", *vocab]
+        self.packed = [b"", *(i.to_bytes(4, "little") for i in vocab.values())]
         self.texts = {i: token for token, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()}
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.ranks = {tuple(bytes(letters[c] for c in part) for part in m): r for r, m in enumerate(merges)}
         self.parts = {a + b: (a, b) for a, b in self.ranks}
-        # Every ending of a token, and whether it is a token itself.
-        self.tails = {token[i:]: token[i:] in vocab for token in vocab for i in range(len(token))}
+        # Every ending of a token, with its number if it is a token itself, or else 0.
+        self.tails = {token[i:]: 0 for token in vocab for i in range(len(token))}
+        self.tails.update((token, number) for number, token in enumerate(self.tokens) if number)
         self.words = Recent()
         self.spaced = Recent()  # what stood after a space, up to the next
-        self.follows = lru_cache(maxsize=250_000)(self._follows)
+        self.apart = Neighbours(lambda pair: self._follows(*map(self.tokens.__getitem__, divmod(pair, len(self.tokens)))))
         self.first_pieces = lru_cache(maxsize=None)(lambda token: self._grown(token, 0))
         self.last_pieces = lru_cache(maxsize=None)(lambda token: self._grown(token, 1))
         self._special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
@@ -121,7 +139,7 @@ class TrieBpe:
             if across is not None and across < x_ends and across <= y_ends:
                 return False
             if x_ends == y_ends == float("inf"):
-                return self.follows(b"", token)
+                return self.apart[self.tails[token]]
             if x_ends <= y_ends:
                 i += 1
             else:
@@ -130,8 +148,8 @@ class TrieBpe:
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids (little-endian 32-bit) of distinct words, by one walk over their trie."""
         out = {}
-        packed, follows, tails = self.packed, self.follows, self.tails
-        states: list[bytes] = [b""]  # last token of each prefix on the path from the root
+        packed, apart, tails, size = self.packed, self.apart, self.tails, len(self.tokens)
+        last, starts = [0], [0]  # last token of each prefix on the path from the root, and where it starts
         path = b""
         for raw, word in sorted((w.encode("utf-8", "replace"), w) for w in words):
             shared = 0
@@ -139,20 +157,21 @@ class TrieBpe:
                 if a != b:
                     break
                 shared += 1
-            del states[shared + 1:]
+            del last[shared + 1:], starts[shared + 1:]
             for end in range(shared + 1, len(raw) + 1):
                 # Only one token fits, so the likeliest are tried first: the last one grown by a byte, then short ones.
-                token = states[-1] + raw[end - 1:end]
-                start = end - len(token)
-                if not (tails.get(token) and follows(states[start], token)):
+                start = starts[-1]
+                token = tails.get(raw[start:end])
+                if not (token and apart[last[start] * size + token]):
                     start = end - 1
-                    while not (tails[token := raw[start:end]] and follows(states[start], token)):
+                    while not ((token := tails[raw[start:end]]) and apart[last[start] * size + token]):
                         start -= 1
-                states.append(token)
+                last.append(token)
+                starts.append(start)
             path, end, found = raw, len(raw), []
             while end:
-                found.append(packed[states[end]])
-                end -= len(states[end])
+                found.append(packed[last[end]])
+                end = starts[end]
             out[word] = b"".join(found[::-1])
         return out
 
