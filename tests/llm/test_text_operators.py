@@ -275,3 +275,9 @@ def test_network_likelihood_does_not_depend_on_neighbours():
     assert together == pytest.approx(alone, rel=1e-4)
     every = [np.array([a, b]) for a in range(8) for b in range(8)]
     assert np.exp(log_likelihoods(network, every)).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_network_skips_lanes_that_are_over():
+    texts = [np.ones(n, np.int64) for n in (960, *[24] * 47)]
+    steps = sum(owner.size for _, owner, *_ in recurrent_lm.windows(new_parameters(8), texts, 48, 24))
+    assert steps == sum(map(len, texts))

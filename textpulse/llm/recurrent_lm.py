@@ -33,7 +33,7 @@ LANES = 48  # texts side by side; a window of so many stays in the processor's c
 HEAD_WORDS = 100_000  # most frequent words, whose counts every task holds
 WARM_UP_TEXTS = 1500  # texts of the first training, before every partition trains on all of its own
 MAX_CACHED_WORDS = 500_000
-SLICE_ROWS = 500  # texts scored at once
+SLICE_ROWS = 1500  # texts scored at once
 END = 0  # code of the end token
 NO_ID = -2 ** 63  # stands for a missing id inside Python, where NULL would turn ids into floats
 Parameters = dict[str, np.ndarray]
@@ -62,7 +62,7 @@ def new_parameters(classes: int) -> Parameters:
 
 
 def in_lanes(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lay class sequences end to end in lanes of similar length: classes and text numbers (-1: empty), time first."""
+    """Lay class sequences end to end in lanes of similar length: classes and text numbers (-1: empty), time first, longest lane first."""
     lanes = min(lanes, len(texts))
     filled, rows = np.zeros(lanes, np.int64), [[] for _ in range(lanes)]
     for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
@@ -70,90 +70,120 @@ def in_lanes(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarra
         rows[lane].append(i)
         filled[lane] += len(texts[i])
     classes, owner = np.zeros((filled.max(), lanes), np.int16), np.full((filled.max(), lanes), -1, np.int32)
+    order = np.argsort(-filled, kind="stable")
+    filled, rows = filled[order], [rows[lane] for lane in order]
     for lane, members in enumerate(rows):
         classes[:filled[lane], lane] = np.concatenate([texts[i] for i in members])
         owner[:filled[lane], lane] = np.repeat(members, [len(texts[i]) for i in members])
     return classes, owner
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def by_gate(weights: np.ndarray) -> np.ndarray:
+    """Weights to all three gates as one matrix per gate."""
+    return weights.reshape(len(weights), 3, HIDDEN).transpose(1, 0, 2)
 
 
-def windows(p: Parameters, texts: list[np.ndarray], lanes: int) -> Iterator[tuple]:
+def windows(p: Parameters, texts: list[np.ndarray], lanes: int, length: int) -> Iterator[tuple]:
     """Run the network over all texts, window by window.
 
-    Yields classes, owners, previous classes and steps, time first, and for
-    the same tokens in a row: new states, weights of all classes, their sums
-    and the log probability of the token's own class.  ``steps`` has each
-    token's incoming state, gates and whether its text starts there.  Each
-    text starts from a zero state, after an end token.
+    Yields classes, owners, previous classes, starts of texts and steps, time
+    first, and for the same tokens in a row: new states (and a 1, for the
+    bias), weights of all classes, their sums and the log probability of the
+    token's own class.  ``steps`` has the incoming states, gates, candidate
+    states and the state's share in these.  Each text starts from a zero
+    state, after an end token.
     """
     classes, owner = in_lanes(texts, lanes)
     starts = np.vstack([np.ones((1, owner.shape[1]), bool), owner[1:] != owner[:-1]])
     before = np.where(starts, np.int16(END), np.roll(classes, 1, axis=0))
     h = np.zeros((classes.shape[1], HIDDEN), np.float32)
-    for at in range(0, len(classes), WINDOW):
-        part, steps, states = slice(at, at + WINDOW), [], []
-        for prev, start in zip(before[part], starts[part], strict=True):
-            h = np.where(start[:, None], np.float32(0), h)
-            x, u = p["X"][prev], h @ p["U"]
-            gates = _sigmoid(x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN])
-            z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            n = np.tanh(x[:, 2 * HIDDEN:] + r * u[:, 2 * HIDDEN:])
-            new = n + z * (h - n)
-            steps.append((h, z, r, n, u[:, 2 * HIDDEN:], start))
-            states.append(new)
-            h = new
-        after = np.concatenate(states)
-        weights = after @ p["O"]
-        weights += p["o"]
-        weights -= weights.max(axis=1, keepdims=True)
+    for at in range(0, len(classes), length):
+        busy = int((owner[at] >= 0).sum())  # lanes that are not over yet
+        part, h = (slice(at, at + length), slice(busy)), h[:busy]
+        shape = classes[part].shape
+        # sigmoid(x) is (tanh(x / 2) + 1) / 2, so the gates' inputs are halved, all at once.
+        half = np.float32([0.5, 0.5, 1])[:, None, None]
+        inputs, recurrent, output = (by_gate(p["X"]) * half)[:, before[part]], by_gate(p["U"]) * half, np.vstack([p["O"], p["o"]])
+        states, candidates, from_state = (np.empty((*shape, HIDDEN), np.float32) for _ in range(3))
+        gates, after = np.empty((2, *shape, HIDDEN), np.float32), np.ones((*shape, HIDDEN + 1), np.float32)
+        for t, (start, new_text) in enumerate(zip(starts[part], starts[part].any(axis=1), strict=True)):
+            if new_text:
+                h = np.where(start[:, None], np.float32(0), h)
+            states[t] = h
+            u = h @ recurrent
+            from_state[t] = u[2]
+            gate = u[:2]
+            gate += inputs[:2, t]
+            np.tanh(gate, out=gate)
+            gate += 1
+            gate *= 0.5
+            gates[:, t] = gate
+            n = gate[1] * u[2]
+            n += inputs[2, t]
+            np.tanh(n, out=n)
+            candidates[t] = n
+            h = h - n
+            h *= gate[0]
+            h += n
+            after[t, :, :HIDDEN] = h
+        after = after.reshape(-1, HIDDEN + 1)
+        weights = after @ output
+        if np.abs(output).sum(axis=0).max() > 60:  # states lie within 1, so smaller weights can't overflow
+            weights -= weights.max(axis=1, keepdims=True)
         own = weights[np.arange(len(weights)), classes[part].ravel()]
         np.exp(weights, out=weights)
-        sums = weights.sum(axis=1)
-        yield classes[part], owner[part], before[part], steps, after, weights, sums, own - np.log(sums)
+        sums = weights @ np.ones(weights.shape[1], np.float32)
+        yield (classes[part], owner[part], before[part], starts[part], (states, gates, candidates, from_state),
+               after, weights, sums, own - np.log(sums))
 
 
 def log_likelihoods(p: Parameters, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log probability of each class sequence."""
     out = np.zeros(len(texts) + 1)  # the last one takes what empty places add
-    for _, owner, *_, own in windows(p, texts, LANES) if texts else ():
+    # States pass from window to window, so without training many lanes and short windows give the same, sooner.
+    for _, owner, *_, own in windows(p, texts, 4 * LANES, WINDOW // 4) if texts else ():
         out += np.bincount(np.where(owner < 0, len(texts), owner).ravel(), own, len(out))
     return out[:-1]
 
 
 def train(p: Parameters, texts: list[np.ndarray], rate: float, lanes: int = LANES) -> Parameters:
     """One pass of truncated backpropagation with Adam; gradients stop at a window's start, states don't."""
-    p = {k: v.copy() for k, v in p.items()}
-    mean, square, step = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}, 0
-    for classes, owner, before, steps, after, weights, sums, _ in windows(p, texts, lanes) if texts else ():
+    flat = np.concatenate([v.ravel() for v in p.values()])
+    gradient, mean, square, step = np.zeros_like(flat), np.zeros_like(flat), np.zeros_like(flat), 0
+    ends = np.cumsum([v.size for v in p.values()])[:-1]
+    # Both share memory with the flat arrays.
+    p, g = ({k: part.reshape(p[k].shape) for k, part in zip(p, np.split(x, ends), strict=True)} for x in (flat, gradient))
+    for classes, owner, before, starts, steps, after, weights, sums, _ in windows(p, texts, lanes, WINDOW) if texts else ():
         real = (owner >= 0).ravel()
         share = real / np.float32(max(1, real.sum()))
         error = np.multiply(weights, (share / sums)[:, None], out=weights)
         error[np.arange(len(error)), classes.ravel()] -= share
-        g = {"O": after.T @ error, "o": error.sum(0), "X": np.zeros_like(p["X"]), "U": np.zeros_like(p["U"])}
-        back, from_output = np.float32(0), (error @ p["O"].T).reshape(*classes.shape, HIDDEN)
-        to_inputs = np.empty((*classes.shape, 3 * HIDDEN), np.float32)
-        for t in range(len(steps) - 1, -1, -1):
-            h, z, r, n, u, start = steps[t]
-            d = from_output[t] + back
-            dn = d * (1 - z) * (1 - n * n)
-            to_gates = np.hstack([d * (h - n) * z * (1 - z), dn * u * r * (1 - r), dn])
-            to_state = np.hstack([to_gates[:, :2 * HIDDEN], dn * r])
-            to_inputs[t] = to_gates
-            g["U"] += h.T @ to_state
-            back = np.where(start[:, None], np.float32(0), d * z + to_state @ p["U"].T)
-        order = np.argsort(before, axis=None, kind="stable")
-        seen, first = np.unique(before.ravel()[order], return_index=True)
-        g["X"][seen] = np.add.reduceat(to_inputs.reshape(-1, 3 * HIDDEN)[order], first)
+        to_output = after.T @ error
+        g["O"][:], g["o"][:] = to_output[:-1], to_output[-1]
+        h, gates, n, u = steps
+        z, r = gates
+        # How a change of the new state reaches the inputs of both gates and the candidate state, for the whole window.
+        slope = (1 - z) * (1 - n * n)
+        slopes = np.stack([(h - n) * z * (1 - z), slope * u * r * (1 - r), slope * r], axis=1)
+        from_output = (error @ p["O"].T).reshape(h.shape)
+        to_state, back, recurrent = np.empty_like(slopes), np.float32(0), by_gate(p["U"]).transpose(0, 2, 1).copy()
+        for t in range(len(h) - 1, -1, -1):
+            from_output[t] += back
+            np.multiply(from_output[t], slopes[t], out=to_state[t])
+            back = (to_state[t] @ recurrent).sum(axis=0)
+            back += from_output[t] * z[t]
+            if starts[t].any():
+                back[starts[t]] = 0
+        changes = to_state.transpose(0, 2, 1, 3).reshape(-1, 3 * HIDDEN)
+        g["U"][:] = h.reshape(-1, HIDDEN).T @ changes
+        changes[:, 2 * HIDDEN:] = (from_output * slope).reshape(-1, HIDDEN)  # the input reaches the candidate state past the gate
+        places = before.reshape(-1, 1) * np.int64(3 * HIDDEN) + np.arange(3 * HIDDEN)
+        g["X"][:] = np.bincount(places.ravel(), changes.ravel(), g["X"].size).reshape(g["X"].shape)
         step += 1
-        size = np.sqrt(sum(float((v * v).sum()) for v in g.values()))
-        for k, v in g.items():
-            v *= min(1, 1 / max(size, 1e-9))
-            mean[k] += 0.1 * (v - mean[k])
-            square[k] += 0.01 * (v * v - square[k])
-            p[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)
+        gradient *= min(1, 1 / max(float(np.sqrt(gradient @ gradient)), 1e-9))
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient * gradient - square)
+        flat -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
     return p
 
 
@@ -178,7 +208,14 @@ class LanguageModel:
         return np.where(own > 0, own, by_ending), np.where(found, self.counts[at], 0) if len(self.codes) else own, found
 
     def classes(self, texts: Iterable[str | None], words: WordCodes) -> list[np.ndarray]:
-        return [self.look_up(words.of_text(t))[0] for t in texts]
+        """Class of every token of each text, looked up among the few words with a class of their own."""
+        own = self.own_class > 0
+        frequent, numbers = np.append(self.codes[own], 2 ** 63 - 1), np.append(self.own_class[own], 0)  # no word's code ends in 63
+        out = []
+        for codes in map(words.of_text, texts):
+            at = np.searchsorted(frequent, codes)
+            out.append(np.where(frequent[at] == codes, numbers[at], np.where(codes == END, 0, OWN + (codes & 63))))
+        return out
 
 
 def count_words(texts: DataFrame) -> DataFrame:
