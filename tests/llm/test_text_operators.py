@@ -277,6 +277,24 @@ def test_network_likelihood_does_not_depend_on_neighbours():
     assert np.exp(log_likelihoods(network, every)).sum() == pytest.approx(1, rel=1e-4)
 
 
+def test_network_steps_towards_higher_likelihood_in_every_weight():
+    rng = np.random.default_rng(2)
+    texts = [np.append(rng.integers(1, 8, n), 0) for n in (3, 9, 14, 20)]  # one window, so one step
+    start, checked = new_parameters(8), 0
+    after = train(start, texts, 0.001)
+    for name, weights in start.items():
+        for at in rng.choice(weights.size, min(100, weights.size), replace=False):
+            sums = []
+            for change in (0.02, -0.02):
+                moved = {k: v.copy() for k, v in start.items()}
+                moved[name].flat[at] += change
+                sums.append(log_likelihoods(moved, texts).sum())
+            if abs(sums[0] - sums[1]) > 1e-3:
+                checked += 1
+                assert (after[name].flat[at] > weights.flat[at]) == (sums[0] > sums[1])
+    assert checked > 60
+
+
 def test_network_skips_lanes_that_are_over():
     texts = [np.ones(n, np.int64) for n in (960, *[24] * 47)]
     steps = sum(owner.size for _, owner, *_ in recurrent_lm.windows(new_parameters(8), texts, 48, 24))

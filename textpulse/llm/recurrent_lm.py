@@ -101,9 +101,10 @@ def windows(p: Parameters, texts: list[np.ndarray], lanes: int, length: int) ->
         busy = int((owner[at] >= 0).sum())  # lanes that are not over yet
         part, h = (slice(at, at + length), slice(busy)), h[:busy]
         shape = classes[part].shape
-        # sigmoid(x) is (tanh(x / 2) + 1) / 2, so the gates' inputs are halved, all at once.
-        half = np.float32([0.5, 0.5, 1])[:, None, None]
-        inputs, recurrent, output = (by_gate(p["X"]) * half)[:, before[part]], by_gate(p["U"]) * half, np.vstack([p["O"], p["o"]])
+        # sigmoid(x) is 1 / (exp(-x) + 1), so the gates' inputs are negated, all at once.
+        sign = np.float32([-1, -1, 1])[:, None, None]
+        inputs = np.take(by_gate(p["X"]) * sign, before[part], axis=1)
+        recurrent, output = by_gate(p["U"]) * sign, np.vstack([p["O"], p["o"]])
         states, candidates, from_state = (np.empty((*shape, HIDDEN), np.float32) for _ in range(3))
         gates, after = np.empty((2, *shape, HIDDEN), np.float32), np.ones((*shape, HIDDEN + 1), np.float32)
         for t, (start, new_text) in enumerate(zip(starts[part], starts[part].any(axis=1), strict=True)):
@@ -114,9 +115,9 @@ def windows(p: Parameters, texts: list[np.ndarray], lanes: int, length: int) ->
             from_state[t] = u[2]
             gate = u[:2]
             gate += inputs[:2, t]
-            np.tanh(gate, out=gate)
+            np.exp(gate, out=gate)
             gate += 1
-            gate *= 0.5
+            np.reciprocal(gate, out=gate)
             gates[:, t] = gate
             n = gate[1] * u[2]
             n += inputs[2, t]
@@ -151,6 +152,7 @@ def train(p: Parameters, texts: list[np.ndarray], rate: float, lanes: int = LANE
     flat = np.concatenate([v.ravel() for v in p.values()])
     gradient, mean, square, step = np.zeros_like(flat), np.zeros_like(flat), np.zeros_like(flat), 0
     ends = np.cumsum([v.size for v in p.values()])[:-1]
+    places = np.arange(p["X"].size).reshape(p["X"].shape)
     # Both share memory with the flat arrays.
     p, g = ({k: part.reshape(p[k].shape) for k, part in zip(p, np.split(x, ends), strict=True)} for x in (flat, gradient))
     for classes, owner, before, starts, steps, after, weights, sums, _ in windows(p, texts, lanes, WINDOW) if texts else ():
@@ -164,21 +166,20 @@ def train(p: Parameters, texts: list[np.ndarray], rate: float, lanes: int = LANE
         z, r = gates
         # How a change of the new state reaches the inputs of both gates and the candidate state, for the whole window.
         slope = (1 - z) * (1 - n * n)
-        slopes = np.stack([(h - n) * z * (1 - z), slope * u * r * (1 - r), slope * r], axis=1)
+        slopes = np.stack([(h - n) * z * (1 - z), slope * u * r * (1 - r), slope * r], axis=2)
         from_output = (error @ p["O"].T).reshape(h.shape)
-        to_state, back, recurrent = np.empty_like(slopes), np.float32(0), by_gate(p["U"]).transpose(0, 2, 1).copy()
+        to_state, back, recurrent, new_texts = np.empty_like(slopes), np.float32(0), p["U"].T.copy(), starts.any(axis=1)
         for t in range(len(h) - 1, -1, -1):
             from_output[t] += back
-            np.multiply(from_output[t], slopes[t], out=to_state[t])
-            back = (to_state[t] @ recurrent).sum(axis=0)
+            np.multiply(from_output[t][:, None], slopes[t], out=to_state[t])
+            back = to_state[t].reshape(-1, 3 * HIDDEN) @ recurrent
             back += from_output[t] * z[t]
-            if starts[t].any():
+            if new_texts[t]:
                 back[starts[t]] = 0
-        changes = to_state.transpose(0, 2, 1, 3).reshape(-1, 3 * HIDDEN)
+        changes = to_state.reshape(-1, 3 * HIDDEN)
         g["U"][:] = h.reshape(-1, HIDDEN).T @ changes
         changes[:, 2 * HIDDEN:] = (from_output * slope).reshape(-1, HIDDEN)  # the input reaches the candidate state past the gate
-        places = before.reshape(-1, 1) * np.int64(3 * HIDDEN) + np.arange(3 * HIDDEN)
-        g["X"][:] = np.bincount(places.ravel(), changes.ravel(), g["X"].size).reshape(g["X"].shape)
+        g["X"][:] = np.bincount(np.take(places, before, axis=0).ravel(), changes.ravel(), g["X"].size).reshape(g["X"].shape)
         step += 1
         gradient *= min(1, 1 / max(float(np.sqrt(gradient @ gradient)), 1e-9))
         mean += 0.1 * (gradient - mean)
